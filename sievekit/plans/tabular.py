@@ -18,7 +18,7 @@ from sievekit.functions.hashing import hash_key
 from sievekit.operators import tabular as TB
 from sievekit.operators.ranking import positions
 from sievekit.operators.stats import erfinv, exact_quantiles, sized_broadcast
-from sievekit.session import scratch_path
+from sievekit.session import scratch_path, ship_package
 from sievekit.sources.tables import load
 
 SPLIT_AT = "2025-07-01 00:00:00"
@@ -90,6 +90,7 @@ def rank_scale(spark: SparkSession, root: str) -> DataFrame:
     parsed = df.select("contact_id", num.alias("b"))
     valid = parsed.filter(F.col("b").isNotNull())
     n = valid.count()
+    ship_package(spark)
     ranked = positions(valid, [F.col("b"), F.col("contact_id")], name="_pos")
     if n <= 1:
         gauss = F.lit(0.0)
