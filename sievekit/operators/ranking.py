@@ -66,18 +66,30 @@ def positions(
     partition_by: Sequence[str] = (),
     name: str = "position",
     running: dict[str, Column] | None = None,
+    derive: dict[str, Column] | None = None,
+    suffix_max: dict[str, Column] | None = None,
     checkpoint: bool = True,
 ) -> DataFrame:
-    """Add the exact 1-based position of each row in ``order_by`` order within ``partition_by``.
-
-    ``running`` maps output names to numeric expressions whose running sums
-    (inclusive of the current row, in the same order) are added as well.
-    ``order_by`` must make the order total.  The sorted data is checkpointed
-    (to the shared checkpoint folder) so that partition numbering is fixed
-    between the counting pass and the numbering pass, also after task retries.
-    Group columns must not be null.
+    """An exact, distributed ordered scan.
+
+    Adds, in ``order_by`` order within ``partition_by``:
+
+    * ``name``: the 1-based position of the row;
+    * ``running``: inclusive running sums of numeric expressions;
+    * ``derive``: plain columns computed from the above (for example a precision);
+    * ``suffix_max``: the largest value of an expression (which may use derived
+      columns) at this row or any later row.
+
+    ``order_by`` must make the order total.  The data is range-partitioned and
+    sorted once, then checkpointed to the shared checkpoint folder so that the
+    partition numbering is fixed between the counting pass and the numbering
+    pass, also after task retries.  Per-partition subtotals are combined over
+    a table with one row per (partition, group), so a group holding a third
+    of all rows is still spread over many tasks.  Group columns must not be null.
     """
     running = dict(running or {})
+    derive = dict(derive or {})
+    suffix_max = dict(suffix_max or {})
     group = list(partition_by)
     order = [F.col(c) for c in group] + [_col(c) for c in order_by]
     base = df.withColumns({f"_v_{k}": v for k, v in running.items()}) if running else df
@@ -96,8 +108,25 @@ def positions(
         stats = F.broadcast(stats)
     out = ordered.join(stats, ["_pid", *group], "inner")
     out = out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
+    local = Window.partitionBy("_pid", *group).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     if running:
-        local = Window.partitionBy("_pid", *group).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
         out = out.withColumns({k: F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(local) for k in running})
-    drop = ["_mid", "_pid", "_first", "_offset"] + [f"_o_{k}" for k in running] + [f"_v_{k}" for k in running]
+    if derive:
+        out = out.withColumns(derive)
+    if suffix_max:
+        out = out.withColumns({f"_s_{k}": v for k, v in suffix_max.items()})
+        back = Window.partitionBy("_pid", *group).orderBy(F.col("_mid").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumns({f"_l_{k}": F.max(f"_s_{k}").over(back) for k in suffix_max})
+        pmax = out.groupBy("_pid", *group).agg(*[F.max(f"_s_{k}").alias(f"_p_{k}") for k in suffix_max])
+        later = Window.partitionBy(*group).orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        pmax = pmax.select("_pid", *group, *[F.max(f"_p_{k}").over(later).alias(f"_a_{k}") for k in suffix_max])
+        if not group:
+            pmax = F.broadcast(pmax)
+        out = out.join(pmax, ["_pid", *group], "inner")
+        out = out.withColumns(
+            {k: F.when(F.col(f"_a_{k}").isNull(), F.col(f"_l_{k}")).otherwise(F.greatest(F.col(f"_l_{k}"), F.col(f"_a_{k}"))) for k in suffix_max}
+        )
+    drop = ["_mid", "_pid", "_first", "_offset"]
+    drop += [f"_{p}_{k}" for k in running for p in ("o", "v")]
+    drop += [f"_{p}_{k}" for k in suffix_max for p in ("s", "l", "a")]
     return out.drop(*drop)
