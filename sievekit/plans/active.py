@@ -272,3 +272,46 @@ def stratified_split(spark: SparkSession, root: str, val_share: float = 0.2, see
     return ranked.join(F.broadcast(quota), "class").select(
         "sample_id", "class", F.when(F.col("_pos") <= F.col("_quota"), "val").otherwise("train").alias("split")
     )
+
+
+def kcenter_greedy_query(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Pick samples one at a time, each the farthest from everything labelled or already picked."""
+    import numpy as np
+
+    from sievekit.operators import selection as SEL
+    from sievekit.operators.ranking import positions as _positions
+
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    emb = pool.select("sample_id", F.col("embedding").cast("array<double>").alias("e"), F.col("label_json").isNotNull().alias("lab"))
+    cands = emb.filter(~F.col("lab")).select("sample_id", "e", F.lit(None).cast("double").alias("min_dist"))
+    labelled = emb.filter(F.col("lab")).select("sample_id", "e")
+    n_lab = labelled.count()
+    if n_lab:
+        numbered = _positions(labelled, [F.col("sample_id")], name="_pos")
+        for start in range(0, n_lab, SEL.CENTRE_BLOCK):
+            block = numbered.filter(F.col("_pos").between(start + 1, start + SEL.CENTRE_BLOCK)).select("e").collect()
+            cands = SEL.fold_centres(cands, np.stack([np.asarray(r["e"], dtype=float) for r in block]))
+    picks = SEL.kcenter_greedy(cands, n)
+    schema = "pick int, sample_id long, min_dist double"
+    return spark.createDataFrame(picks, schema)
+
+
+def kmeans_query(spark: SparkSession, root: str, n: int = 1000, seed: int = 1) -> DataFrame:
+    """Cluster unlabelled embeddings into n groups and pick the member nearest each centre."""
+    from sievekit.operators import selection as SEL
+
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    pts = pool.filter(F.col("label_json").isNull()).select("sample_id", F.col("embedding").cast("array<double>").alias("e"))
+    u = pts.count()
+    k = min(n, u)
+    if k == u:
+        # as many clusters as samples: every sample is its own centre
+        ranked = positions(pts, [F.col("sample_id")], name="_pos")
+        return ranked.select(
+            (F.col("_pos") - 1).cast("int").alias("cluster"), "sample_id", F.lit(1).cast("long").alias("n_members"), F.lit(0.0).alias("dist")
+        )
+    assigned, _ = SEL.kmeans(pts, k, seed)
+    best = assigned.groupBy("cluster").agg(
+        F.min_by(F.struct("sample_id", "dist"), F.struct("dist", "sample_id")).alias("m"), F.count(F.lit(1)).alias("n_members")
+    )
+    return best.select(F.col("cluster").cast("int"), F.col("m.sample_id").alias("sample_id"), "n_members", F.col("m.dist").alias("dist"))
