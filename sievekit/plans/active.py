@@ -315,3 +315,70 @@ def kmeans_query(spark: SparkSession, root: str, n: int = 1000, seed: int = 1) -
         F.min_by(F.struct("sample_id", "dist"), F.struct("dist", "sample_id")).alias("m"), F.count(F.lit(1)).alias("n_members")
     )
     return best.select(F.col("cluster").cast("int"), F.col("m.sample_id").alias("sample_id"), "n_members", F.col("m.dist").alias("dist"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_LATEST_PASS0_SQL = """
+latest AS (SELECT max(round) AS r FROM scores),
+p AS (
+  SELECT DISTINCT ON (sample_id) sample_id, probs, loss_score
+  FROM scores, latest
+  WHERE round = latest.r AND pass_id = 0 AND probs IS NOT NULL AND len(probs) = 10 AND list_count(probs) = 10
+  ORDER BY sample_id
+),
+unl AS (SELECT DISTINCT sample_id FROM pool WHERE label_json IS NULL)
+"""
+
+ENTROPY_QUERY_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+s AS (
+  SELECT sample_id, -list_sum(list_transform(probs, lambda x: CASE WHEN x > 0 THEN x * ln(x) ELSE 0.0 END)) AS score
+  FROM unl JOIN p USING (sample_id)
+)
+SELECT sample_id, score, CAST(row_number() OVER (ORDER BY score DESC, sample_id) AS INTEGER) AS rank
+FROM s QUALIFY rank <= 1000
+"""
+)
+
+LEAST_CONFIDENCE_QUERY_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+s AS (SELECT sample_id, list_max(probs) AS score FROM unl JOIN p USING (sample_id))
+SELECT sample_id, score, CAST(row_number() OVER (ORDER BY score, sample_id) AS INTEGER) AS rank
+FROM s QUALIFY rank <= 1000
+"""
+)
+
+MARGIN_QUERY_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+s AS (
+  SELECT sample_id, list_sort(probs, 'DESC')[1] - list_sort(probs, 'DESC')[2] AS score
+  FROM unl JOIN p USING (sample_id)
+)
+SELECT sample_id, score, CAST(row_number() OVER (ORDER BY score, sample_id) AS INTEGER) AS rank
+FROM s QUALIFY rank <= 1000
+"""
+)
+
+WAAL_QUERY_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+s AS (
+  SELECT sample_id,
+    CASE WHEN list_min(probs) <= 0 THEN 'inf'::DOUBLE
+         ELSE 0.5 * sqrt(list_sum(list_transform(probs, lambda x: ln(x) * ln(x))))
+              + 0.5 * list_sum(list_transform(probs, lambda x: -ln(x))) - 10 * loss_score END AS total
+  FROM unl JOIN p USING (sample_id)
+  WHERE loss_score IS NOT NULL
+)
+SELECT sample_id, total, CAST(row_number() OVER (ORDER BY total, sample_id) AS INTEGER) AS rank
+FROM s QUALIFY rank <= 1000
+"""
+)

@@ -524,3 +524,99 @@ def fit_anchors(spark: SparkSession, root: str, k: int = 9, size: int = 640, min
     return final.join(shapes, "a", "right").select(
         F.col("anchor_idx").cast("int"), "w", "h", F.coalesce("n_boxes", F.lit(0)).cast("long").alias("n_boxes"), "mean_iou"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_LATEST_ANN_SQL = """
+ann AS (SELECT DISTINCT ON (ann_id) * FROM annotations ORDER BY ann_id, updated_at DESC),
+img AS (SELECT DISTINCT ON (image_id) * FROM images ORDER BY image_id)
+"""
+
+FIND_ORPHANS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """
+SELECT 'image_without_labels' AS kind, image_id, CAST(NULL AS BIGINT) AS n_annotations
+FROM img WHERE image_id NOT IN (SELECT image_id FROM ann)
+UNION ALL
+SELECT 'labels_without_image', image_id, count(*) FROM ann
+WHERE image_id NOT IN (SELECT image_id FROM img) GROUP BY image_id
+"""
+)
+
+CLASS_WEIGHTS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+n AS (
+  SELECT c.category_id, count(a.ann_id) AS n
+  FROM categories c LEFT JOIN ann a ON a.category_id = c.category_id GROUP BY c.category_id
+)
+SELECT category_id, n,
+  (1.0 / greatest(n, 1)) / sum(1.0 / greatest(n, 1)) OVER () AS inverse,
+  CASE WHEN n > 0 THEN sum(n) OVER () / (count(*) OVER () * n) END AS balanced
+FROM n
+"""
+)
+
+LABEL_STATISTICS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+obj AS (
+  SELECT a.image_id, a.category_id, coalesce(i.split, 'unassigned') AS split
+  FROM ann a JOIN img i USING (image_id)
+  WHERE a.bbox IS NOT NULL AND len(a.bbox) = 4 AND list_count(a.bbox) = 4 AND a.bbox[3] > 0 AND a.bbox[4] > 0
+    AND a.category_id IN (SELECT category_id FROM categories)
+)
+SELECT split, category_id, count(DISTINCT image_id) AS n_images, count(*) AS n_objects,
+  count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM obj GROUP BY split, category_id
+"""
+)
+
+ASSIGN_IDS_SQL = """
+WITH img AS (SELECT DISTINCT ON (image_id) image_id, trim(file_name) AS name FROM images ORDER BY image_id),
+r AS (SELECT image_id, name, row_number() OVER (ORDER BY name, image_id) AS new_id FROM img)
+SELECT image_id, new_id, printf('%06d', new_id) || '.' || lower(string_split(name, '.')[-1]) AS new_name FROM r
+"""
+
+ASPECT_RATIO_GROUPS_SQL = """
+WITH img AS (SELECT DISTINCT ON (image_id) * FROM images WHERE width IS NOT NULL AND height IS NOT NULL ORDER BY image_id)
+SELECT image_id, width / height AS aspect,
+  CAST((SELECT count(*) FROM range(7) t(j) WHERE pow(2, j / 3.0 - 1) <= width / height) AS INTEGER) AS grp
+FROM img
+"""
+
+CATALOGUE_IMAGES_SQL = """
+WITH img AS (SELECT DISTINCT ON (image_id) * FROM images ORDER BY image_id),
+d AS (SELECT lower(content_sha1) AS h, min(image_id) AS first FROM img WHERE content_sha1 IS NOT NULL GROUP BY 1)
+SELECT image_id, trim(file_name) AS file_name,
+  CASE WHEN strpos(trim(file_name), '.') > 0 THEN lower(string_split(trim(file_name), '.')[-1]) END AS ext,
+  width, height,
+  CASE WHEN file_bytes = 0 THEN 'empty'
+       WHEN width IS NULL OR height IS NULL THEN 'unreadable'
+       WHEN channels IS NULL OR channels <> 3 THEN 'not_rgb'
+       WHEN d.first IS NOT NULL AND d.first <> image_id THEN 'duplicate'
+       ELSE 'ok' END AS status,
+  CASE WHEN d.first <> image_id THEN d.first END AS dup_of
+FROM img LEFT JOIN d ON lower(img.content_sha1) = d.h
+"""
+
+CLIP_AND_FILTER_BOXES_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+b AS (
+  SELECT a.ann_id, a.image_id, a.category_id, a.bbox[3] AS w0, a.bbox[4] AS h0,
+    least(greatest(a.bbox[1], 0), i.width) AS x1, least(greatest(a.bbox[2], 0), i.height) AS y1,
+    least(greatest(a.bbox[1] + a.bbox[3], 0), i.width) AS x2, least(greatest(a.bbox[2] + a.bbox[4], 0), i.height) AS y2
+  FROM ann a JOIN img i USING (image_id)
+  WHERE a.bbox IS NOT NULL AND len(a.bbox) = 4 AND list_count(a.bbox) = 4 AND i.width IS NOT NULL AND i.height IS NOT NULL
+)
+SELECT ann_id, image_id, category_id, x1, y1, x2, y2 FROM b
+WHERE x2 - x1 > 2 AND y2 - y1 > 2 AND greatest((x2 - x1) / (y2 - y1), (y2 - y1) / (x2 - x1)) < 100
+  AND w0 * h0 > 0 AND (x2 - x1) * (y2 - y1) / (w0 * h0) > 0.1
+"""
+)

@@ -667,3 +667,23 @@ def clean_table(spark: SparkSession, root: str, out_dir: str | None = None, writ
     return df.agg(F.count(F.lit(1)).alias("_n")).select(
         F.inline(F.array(*[F.struct(F.lit(a).alias("column_name"), F.lit(b).alias("action"), F.lit(c).cast("string").alias("out_type")) for a, b, c in model.decisions]))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+PROFILE_TARGET_SQL = """
+WITH t AS (SELECT count(*) FILTER (WHERE y IS NULL) AS n_missing, count(DISTINCT y) AS n_distinct FROM contacts)
+SELECT y AS value, count(*) AS count, any_value(t.n_missing) AS n_missing, any_value(t.n_distinct) AS n_distinct
+FROM contacts, t WHERE y IS NOT NULL GROUP BY y ORDER BY count DESC, value LIMIT 10
+"""
+
+DATETIME_FEATURES_SQL = """
+SELECT contact_id,
+  CAST(year(called_at AT TIME ZONE 'UTC') AS INTEGER) AS year, CAST(month(called_at AT TIME ZONE 'UTC') AS INTEGER) AS month,
+  CAST(day(called_at AT TIME ZONE 'UTC') AS INTEGER) AS day, CAST(hour(called_at AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+  CAST(minute(called_at AT TIME ZONE 'UTC') AS INTEGER) AS minute, CAST(second(called_at AT TIME ZONE 'UTC') AS INTEGER) AS second,
+  CAST(weekofyear(called_at AT TIME ZONE 'UTC') AS INTEGER) AS week, CAST(isodow(called_at AT TIME ZONE 'UTC') - 1 AS INTEGER) AS weekday,
+  CAST(dayofyear(called_at AT TIME ZONE 'UTC') AS INTEGER) AS day_of_year, isodow(called_at AT TIME ZONE 'UTC') >= 6 AS weekend,
+  CAST(floor(epoch_us(called_at) / 1000000) AS BIGINT) AS epoch
+FROM contacts
+"""
