@@ -317,6 +317,81 @@ def kmeans_query(spark: SparkSession, root: str, n: int = 1000, seed: int = 1) -
     return best.select(F.col("cluster").cast("int"), F.col("m.sample_id").alias("sample_id"), "n_members", F.col("m.dist").alias("dist"))
 
 
+
+def badge_query(spark: SparkSession, root: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """Diverse uncertain samples: k-means++-style seeding on gradient embeddings.
+
+    The gradient embedding of a sample is (p - onehot(argmax p)) outer its
+    embedding.  The first pick has the largest gradient norm; every later
+    pick maximises d^2 / E, where d is the distance to the nearest pick and
+    E a fixed seeded exponential clock per sample - the exponential-race form
+    of drawing proportionally to d^2.  Because d only shrinks as picks are
+    added, the certified k-center machinery selects exactly this sequence.
+    """
+    import numpy as np
+
+    from sievekit.functions.hashing import uniform
+    from sievekit.operators import selection as SEL
+
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    probs = A.single_pass(_scores(spark, root))
+    rows = pool.filter(F.col("label_json").isNull()).join(probs, "sample_id")
+    k = P.argmax("probs")
+    diff = F.transform(F.sequence(F.lit(0), F.lit(A.N_CLASSES - 1)), lambda i: F.col("probs")[i] - F.when(i == k, 1.0).otherwise(0.0))
+    emb = F.col("embedding").cast("array<double>")
+    grad = F.flatten(F.transform(diff, lambda d: F.transform(emb, lambda x: d * x)))
+    clock = -F.ln(F.greatest(uniform(seed, "sample_id"), F.lit(1e-300)))
+    cands = rows.select("sample_id", grad.alias("e"), (F.lit(1.0) / F.sqrt(clock)).alias("w"))
+    norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda a, x: a + x * x))
+    first = cands.orderBy(norm.desc(), F.col("sample_id")).limit(1).collect()
+    if not first:
+        return spark.createDataFrame([], "pick int, sample_id long, grad_dist double")
+    rest = cands.filter(F.col("sample_id") != first[0]["sample_id"]).withColumn("min_dist", F.lit(None).cast("double"))
+    rest = SEL.fold_centres(rest.select("sample_id", "e", "min_dist", "w"), np.asarray([first[0]["e"]], dtype=float))
+    picks = [(1, int(first[0]["sample_id"]), None)] + [(p + 1, i, d) for p, i, d in SEL.kcenter_greedy(rest, n - 1)]
+    return spark.createDataFrame(picks, "pick int, sample_id long, grad_dist double")
+
+
+def boundary_query(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Unlabelled samples closest to flipping class under a linear head on their embeddings.
+
+    A multinomial logistic head is fitted on labelled embeddings; for a
+    linear head the smallest perturbation that moves a sample from class k
+    to class j is |f_k - f_j| / ||w_k - w_j|| (the DeepFool step), and the
+    sample's distance is the minimum over j.
+    """
+    import numpy as np
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    truth = A.labelled_truth(pool, _categories(spark, root))
+    emb = pool.select("sample_id", F.col("embedding").cast("array<double>").alias("e"), "label_json")
+    train = emb.join(truth, "sample_id").select(array_to_vector("e").alias("features"), F.col("truth").cast("double").alias("label"))
+    model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01).fit(train)
+    W = model.coefficientMatrix.toArray()
+    b = model.interceptVector.toArray()
+    c = len(b)
+    logits = F.array(*[F.aggregate(F.zip_with("e", F.array(*[F.lit(float(x)) for x in W[j]]), lambda a, y: a * y), F.lit(float(b[j])), lambda s, x: s + x) for j in range(c)])
+    rows = emb.filter(F.col("label_json").isNull()).select("sample_id", logits.alias("f"))
+    rows = rows.withColumn("pred", P.argmax("f"))
+    norms = F.array(*[F.array(*[F.lit(float(np.linalg.norm(W[i] - W[j])) if i != j else 0.0) for j in range(c)]) for i in range(c)]) if c else F.array()
+    dist = F.transform(
+        F.sequence(F.lit(0), F.lit(c - 1)),
+        lambda j: F.when(j == F.col("pred"), F.lit(float("inf"))).otherwise(
+            F.abs(F.element_at("f", F.col("pred") + 1) - F.element_at("f", j + 1)) / F.element_at(F.element_at(norms, F.col("pred") + 1), j + 1)
+        ),
+    )
+    scored = rows.select("sample_id", "pred", dist.alias("_d")).select(
+        "sample_id", "pred", (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("flip_to"), F.array_min("_d").alias("distance")
+    )
+    return ranked_query_by(scored, "distance", n)
+
+
+def ranked_query_by(scored: DataFrame, col: str, n: int) -> DataFrame:
+    return top_k(scored, n, [F.col(col).asc(), F.col("sample_id").asc()])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 _LATEST_PASS0_SQL = """
