@@ -262,3 +262,106 @@ def reduce_dimensions(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
         *[F.aggregate(F.zip_with(centred, F.array(*[F.lit(float(v)) for v in comp]), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) for comp in comps]
     )
     return e.select("sample_id", proj.alias("proj"))
+
+
+# ---------------------------------------------------------------- caller-supplied models and metrics
+
+
+def centroid_model_loader(centroids: np.ndarray, temperature: float = 0.1):
+    """A stand-in model: softmax over cosine similarity to class centroids.
+
+    Returns a ``make_predict_fn`` for ``predict_batch_udf``; pass your own
+    loader (ONNX session, fitted estimator, ...) to ``batch_predict`` instead.
+    """
+    c = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+
+    def make_predict_fn():
+        def predict(x: np.ndarray) -> np.ndarray:
+            x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+            z = (x @ c.T) / temperature
+            z = z - z.max(axis=1, keepdims=True)
+            e = np.exp(z)
+            return e / e.sum(axis=1, keepdims=True)
+
+        return predict
+
+    return make_predict_fn
+
+
+def batch_predict(spark: SparkSession, root: str, make_predict_fn=None, batch_size: int = 256, mode: str = "predict") -> DataFrame:
+    """Apply a model to pool embeddings in Arrow batches; ``mode="library"`` returns unit-length embeddings instead.
+
+    Without a model, class centroids of the labelled samples serve as a
+    nearest-centroid classifier.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    from sievekit.session import ship_package
+
+    emb, lab = _labelled_embeddings(spark, root)
+    if mode == "library":
+        norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda s, x: s + x * x))
+        return emb.select("sample_id", F.transform("e", lambda x: x / norm).alias("vector"))
+    classes = None
+    if make_predict_fn is None:
+        cen = sorted(((r["class"], r["c"]) for r in _centroids(lab).collect()), key=lambda t: t[0].encode("utf-8"))
+        if len(cen) > CENTROID_LIMIT:
+            raise ValueError("too many classes for the centroid model")
+        classes = [c for c, _ in cen]
+        make_predict_fn = centroid_model_loader(np.array([v for _, v in cen], dtype=float))
+    ship_package(spark)
+    dim = len(emb.select("e").first()["e"])
+    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size, input_tensor_shapes=[[dim]])
+    out = emb.select("sample_id", udf("e").alias("probs")).withColumn("pred", P.argmax("probs"))
+    if classes is not None:
+        out = out.withColumn("pred_class", F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("pred") + 1))
+    return out
+
+
+def custom_metric(spark: SparkSession, root: str, metric=None, by: tuple[str, ...] = ("label_source",)) -> DataFrame:
+    """A metric of truth and prediction per group of labelled samples.
+
+    ``metric`` maps (truth, pred) Columns to an aggregate Column, so it runs
+    as an ordinary distributed aggregate; a grouped-aggregate ``pandas_udf``
+    taking (truth, pred) series also works for metrics that need all values
+    of a group.  The default is accuracy of the pass-0 argmax.
+    """
+    pool = _pool(spark, root, "sample_id", "label_json", *by).dropDuplicates(["sample_id"])
+    truth = A.labelled_truth(pool.select("sample_id", "label_json"), load(spark, root, "categories"))
+    rows = truth.join(A.single_pass(_scores(spark, root)), "sample_id").join(pool.select("sample_id", *by), "sample_id")
+    rows = rows.select(*by, "truth", P.argmax("probs").alias("pred"))
+    if metric is None:
+
+        def metric(t, p):
+            return F.avg((t == p).cast("double"))
+
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), metric(F.col("truth"), F.col("pred")).alias("metric"))
+
+
+def stack_models(spark: SparkSession, root: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """A logistic meta-model over the passes' class probabilities, with out-of-fold meta predictions."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from sievekit.functions.hashing import hash_key
+    from sievekit.operators.ranking import positions
+    from sievekit.session import cut_lineage
+
+    passes = A.round_passes(_scores(spark, root)).select("sample_id", "pass_id", "probs")
+    wide = passes.groupBy("sample_id").agg(*[F.max(F.when(F.col("pass_id") == j, F.col("probs"))).alias(f"p{j}") for j in range(5)]).dropna()
+    rows = _truth(spark, root).join(wide, "sample_id").select(
+        "sample_id", F.col("truth").cast("double").alias("label"), array_to_vector(F.concat(*[F.col(f"p{j}") for j in range(5)])).alias("features")
+    )
+    folded = positions(rows.withColumn("_h", hash_key(seed, "sample_id")), [F.col("_h"), F.col("sample_id")], name="_p")
+    folded = cut_lineage(folded.withColumn("fold", ((F.col("_p") - 1) % k).cast("int")).drop("_h", "_p"))
+    lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.01)
+    parts = None
+    for f in range(k):
+        model = lr.fit(folded.filter(F.col("fold") != f))
+        pred = model.transform(folded.filter(F.col("fold") == f)).select(
+            "sample_id", "fold", F.col("label").cast("int").alias("truth"), F.col("prediction").cast("int").alias("meta_pred"),
+            F.array_max(vector_to_array("probability")).alias("meta_prob"),
+        )
+        parts = pred if parts is None else parts.unionByName(pred)
+    return parts
