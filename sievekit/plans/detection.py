@@ -469,3 +469,113 @@ def auto_annotate_images(
         ).csv(f"{target}/review_manifest")
     return out
 
+
+
+# ---------------------------------------------------------------- COCO summary
+
+COCO_METRICS = ["AP", "AP50", "AP75", "AP_small", "AP_medium", "AP_large", "AR1", "AR10", "AR100", "AR_small", "AR_medium", "AR_large"]
+
+
+def coco_detection_summary(spark: SparkSession, root: str, max_det: int = 100) -> DataFrame:
+    """The twelve COCO summary numbers per model over the annotated images: one row per model and metric."""
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from sievekit.operators import coco as CO
+    from sievekit.session import cut_lineage, ship_package
+
+    ann = load(spark, root, "annotations", ["ann_id", "image_id", "category_id", "bbox", "iscrowd", "updated_at"])
+    gt = AN.valid_boxes(ann, load(spark, root, "categories")).select(
+        "ann_id", "image_id", "category_id", "x1", "y1", "x2", "y2",
+        (F.col("bbox")[2] * F.col("bbox")[3]).alias("area"), (F.coalesce("iscrowd", F.lit(0)) == 1).alias("iscrowd"),
+    )
+    gt = cut_lineage(gt)
+    cats = load(spark, root, "categories").select("category_id")
+    dets = (
+        _dets(spark, root)
+        .join(gt.select("image_id").distinct(), "image_id", "left_semi")
+        .join(F.broadcast(cats), "category_id", "left_semi")
+    )
+    dets = top_k_by_image(dets, max_det).withColumn("area", (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1")))
+    gt_lists = gt.groupBy("image_id", "category_id").agg(
+        F.collect_list(F.struct("x1", "y1", "x2", "y2", "area", "iscrowd")).alias("gts")
+    )
+    rows = dets.join(gt_lists, ["image_id", "category_id"], "left")
+    ship_package(spark)
+    schema = T.StructType(
+        [T.StructField("det_id", T.LongType()), T.StructField("t_idx", T.IntegerType()), T.StructField("a_idx", T.IntegerType()), T.StructField("state", T.IntegerType())]
+    )
+    n_buckets = max(spark.sparkContext.defaultParallelism, 1)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return CO.match_batch(pdf)
+
+    bucketed = rows.select("model_id", "image_id", "category_id", "det_id", "score", "x1", "y1", "x2", "y2", "area", "gts").withColumn(
+        "_b", F.pmod(F.xxhash64("model_id", "image_id"), F.lit(n_buckets))
+    )
+    states = cut_lineage(bucketed.groupBy("_b").applyInPandas(lambda p: run(p.drop(columns=["_b"])), schema))
+    flags = states.join(dets.select("det_id", "model_id", "category_id", "score", "_img_rank"), "det_id")
+    lo_hi = list(CO.AREA_RANGES.values())
+    in_range = [(F.col("area") >= lo) & (F.col("area") <= hi) for lo, hi in lo_hi]
+    npig = gt.filter(~F.col("iscrowd")).select(
+        "category_id", F.explode(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(in_range)])).alias("a_idx")
+    ).filter(F.col("a_idx").isNotNull()).groupBy("category_id", "a_idx").agg(F.count(F.lit(1)).alias("npig"))
+    scored = flags.filter(F.col("state") != 2).join(F.broadcast(npig), ["category_id", "a_idx"])
+    keys = ["model_id", "category_id", "t_idx", "a_idx"]
+    tp = (F.col("state") == 1).cast("long")
+    pts = positions(
+        scored, [F.col("score").desc(), F.col("det_id").asc()], keys, "rank",
+        running={"cum_tp": tp, "cum_fp": F.lit(1) - tp},
+        derive={"recall": F.col("cum_tp") / F.col("npig"), "prev_recall": (F.col("cum_tp") - (F.col("state") == 1).cast("long")) / F.col("npig")},
+        suffix_max={"envelope": F.col("cum_tp") / F.col("rank")},
+    )
+    ks = pts.withColumn("k", F.explode(F.sequence(F.greatest(F.floor(F.col("prev_recall") * 100).cast("int") - 1, F.lit(0)), F.least(F.ceil(F.col("recall") * 100).cast("int") + 1, F.lit(100)))))
+    x = F.when(F.col("k") == 100, F.lit(1.0)).otherwise(F.col("k") * F.lit(0.01))
+    ks = ks.filter((x <= F.col("recall")) & ((x > F.col("prev_recall")) | (F.col("rank") == 1)))
+    q = ks.groupBy(*keys, "k").agg(F.max("envelope").alias("q"))
+    ap = q.groupBy(*keys).agg((F.sum("q") / 101.0).alias("ap"))
+    classes = npig.select("category_id", "a_idx")
+    models = _models(dets)
+    grid = _per_model(classes, models).withColumn("t_idx", F.explode(F.sequence(F.lit(0), F.lit(len(CO.IOU_THRESHOLDS) - 1))))
+    ap = grid.join(ap, keys, "left").withColumn("ap", F.coalesce("ap", F.lit(0.0)))
+    rec = flags.filter(F.col("state") == 1).groupBy("model_id", "category_id", "t_idx", "a_idx").agg(
+        *[F.count(F.when(F.col("_img_rank") <= m, 1)).alias(f"tp{m}") for m in (1, 10, max_det)]
+    )
+    rec = grid.join(rec, keys, "left").join(F.broadcast(npig), ["category_id", "a_idx"])
+    rec = rec.select(*keys, *[(F.coalesce(F.col(f"tp{m}"), F.lit(0)) / F.col("npig")).alias(f"r{m}") for m in (1, 10, max_det)])
+    ap_t = ap.groupBy("model_id", "t_idx", "a_idx").agg(F.avg("ap").alias("v"))
+    rc_t = rec.groupBy("model_id", "t_idx", "a_idx").agg(*[F.avg(f"r{m}").alias(f"r{m}") for m in (1, 10, max_det)])
+    a_all, a_s, a_m, a_l = 0, 1, 2, 3
+    t50, t75 = CO.IOU_THRESHOLDS.index(0.5), CO.IOU_THRESHOLDS.index(0.75)
+
+    def mean_ap(cond, name):
+        return ap_t.filter(cond).groupBy("model_id").agg(F.avg("v").alias("value")).withColumn("metric", F.lit(name))
+
+    def mean_ar(cond, col, name):
+        return rc_t.filter(cond).groupBy("model_id").agg(F.avg(col).alias("value")).withColumn("metric", F.lit(name))
+
+    parts = [
+        mean_ap(F.col("a_idx") == a_all, "AP"),
+        mean_ap((F.col("a_idx") == a_all) & (F.col("t_idx") == t50), "AP50"),
+        mean_ap((F.col("a_idx") == a_all) & (F.col("t_idx") == t75), "AP75"),
+        mean_ap(F.col("a_idx") == a_s, "AP_small"),
+        mean_ap(F.col("a_idx") == a_m, "AP_medium"),
+        mean_ap(F.col("a_idx") == a_l, "AP_large"),
+        mean_ar(F.col("a_idx") == a_all, "r1", "AR1"),
+        mean_ar(F.col("a_idx") == a_all, "r10", "AR10"),
+        mean_ar(F.col("a_idx") == a_all, f"r{max_det}", "AR100"),
+        mean_ar(F.col("a_idx") == a_s, f"r{max_det}", "AR_small"),
+        mean_ar(F.col("a_idx") == a_m, f"r{max_det}", "AR_medium"),
+        mean_ar(F.col("a_idx") == a_l, f"r{max_det}", "AR_large"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("model_id", "metric", "value")
+
+
+def top_k_by_image(dets: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest-scoring detections per (model, image) with their rank as ``_img_rank``."""
+    from sievekit.operators.ranking import top_k_per_group
+
+    return top_k_per_group(dets, k, IMAGE_GROUP, [F.col("score").desc(), F.col("det_id").asc()], "_img_rank")
