@@ -60,6 +60,29 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
 
 
+# Largest group (rows) that the ordered scan sorts inside one task with plain windows.
+LOCAL_SCAN_LIMIT = 1_000_000
+
+
+def _windowed_scan(df, order_by, group, name, running, derive, suffix_max) -> DataFrame:
+    """The ordered scan with per-group windows, for groups proven small by a count."""
+    order = [_col(c) for c in order_by]
+    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn(name, F.row_number().over(w).cast("long"))
+    if running:
+        out = out.withColumns({k: F.sum(v).over(upto) for k, v in running.items()})
+    if derive:
+        out = out.withColumns(derive)
+    if suffix_max:
+        # a growing frame in reversed order (a frame ending at unboundedFollowing would be re-evaluated per row)
+        back = Window.partitionBy(*group) if group else Window.partitionBy()
+        after = back.orderBy(F.col(name).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumns({f"_s_{k}": v for k, v in suffix_max.items()})
+        out = out.withColumns({k: F.max(f"_s_{k}").over(after) for k in suffix_max}).drop(*[f"_s_{k}" for k in suffix_max])
+    return out
+
+
 def positions(
     df: DataFrame,
     order_by: Sequence[ColumnLike],
@@ -69,6 +92,7 @@ def positions(
     derive: dict[str, Column] | None = None,
     suffix_max: dict[str, Column] | None = None,
     checkpoint: bool = True,
+    local_limit: int | None = None,
 ) -> DataFrame:
     """An exact, distributed ordered scan.
 
@@ -86,11 +110,25 @@ def positions(
     pass, also after task retries.  Per-partition subtotals are combined over
     a table with one row per (partition, group), so a group holding a third
     of all rows is still spread over many tasks.  Group columns must not be null.
+
+    With ``local_limit`` (default ``LOCAL_SCAN_LIMIT``) a grouped count is taken
+    first; when no group exceeds it, plain windows per group are used instead
+    (one sort per group, groups in parallel), which is cheaper for bounded groups.
     """
+    if local_limit is None:
+        local_limit = LOCAL_SCAN_LIMIT
     running = dict(running or {})
     derive = dict(derive or {})
     suffix_max = dict(suffix_max or {})
     group = list(partition_by)
+    if checkpoint:
+        # computed once: both the size check and the scan read the materialised input
+        df = cut_lineage(df)
+    if local_limit:
+        sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")) if group else df.agg(F.count(F.lit(1)).alias("_n"))
+        largest = sizes.agg(F.max("_n")).first()[0] or 0
+        if largest <= local_limit:
+            return _windowed_scan(df, order_by, group, name, running, derive, suffix_max)
     order = [F.col(c) for c in group] + [_col(c) for c in order_by]
     base = df.withColumns({f"_v_{k}": v for k, v in running.items()}) if running else df
     ordered = base.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())

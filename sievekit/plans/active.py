@@ -16,7 +16,7 @@ from sievekit.functions import probs as P
 from sievekit.functions.hashing import hash_key
 from sievekit.operators import active as A
 from sievekit.operators.ranking import positions, top_k, top_k_per_group
-from sievekit.session import scratch_path
+from sievekit.session import cut_lineage, scratch_path
 from sievekit.sources.tables import load
 
 
@@ -149,6 +149,7 @@ def flag_hard_examples(spark: SparkSession, root: str, n: int = 100, out_dir: st
     )
     if write:
         target = out_dir or scratch_path(spark, "hard-examples")
+        out = cut_lineage(out)
         out.write.mode("overwrite").option("header", True).csv(target)
     return out
 
@@ -234,6 +235,7 @@ def labeling_round(
     if write:
         target = out_dir or scratch_path(spark, "labeling-round")
         out.write.mode("overwrite").parquet(f"{target}/pool_snapshot")
+        out = spark.read.parquet(f"{target}/pool_snapshot")
         out.filter(F.col("status") == "query").select("sample_id").write.mode("overwrite").option("header", True).csv(
             f"{target}/query_list"
         )

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sievekit.functions.hashing import hash_key
 from sievekit.operators import annotations as AN
 from sievekit.operators.ranking import positions
-from sievekit.session import scratch_path
+from sievekit.session import cut_lineage, scratch_path
 from sievekit.sources.tables import load, table_path
 
 ANNOTATION_SCHEMA = T.StructType(
@@ -125,7 +125,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, images: DataFrame, categ
     )
     boxes = accepted_boxes(validated)
     boxes.write.mode("overwrite").partitionBy("split").parquet(f"{state_dir}/boxes/v{n:06d}")
-    return boxes
+    written = spark.read.parquet(f"{state_dir}/boxes/v{n:06d}")
+    return written.select(*boxes.columns)
 
 
 def ingest_annotations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -133,9 +134,8 @@ def ingest_annotations(spark: SparkSession, root: str, out_dir: str | None = Non
     batch = spark.read.schema(ANNOTATION_SCHEMA).parquet(table_path(root, "annotations"))
     images = _images(spark, root, "image_id", "width", "height", "split")
     state = out_dir or scratch_path(spark, "ingest-annotations")
-    ingest_batch(spark, batch, images, _cats(spark, root), state)
-    # the returned table is the committed state, recomputed lazily from the inputs
-    return accepted_boxes(validate_annotations(AN.latest_annotations(batch), images, _cats(spark, root)))
+    boxes = ingest_batch(spark, batch, images, _cats(spark, root), state)
+    return boxes
 
 
 # ---------------------------------------------------------------- checks and selections
@@ -328,6 +328,7 @@ def catalogue_images(spark: SparkSession, root: str, out_dir: str | None = None,
     )
     if write:
         target = out_dir or scratch_path(spark, "catalogue")
+        out = cut_lineage(out)
         out.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{target}/quarantine")
         out.filter(F.col("status") == "ok").write.mode("overwrite").parquet(f"{target}/usable")
     return out
@@ -366,7 +367,7 @@ def split_dataset(
     n_train = int(math.floor(train * tv))
     ranked = positions(imgs.withColumn("_h", hash_key(seed, "image_id")), [F.col("_h"), F.col("image_id")], name="_pos")
     split = F.when(F.col("_pos") <= n_train, "train").when(F.col("_pos") <= tv, "val").otherwise("test")
-    assigned = ranked.select("image_id", split.alias("split"))
+    assigned = cut_lineage(ranked.select("image_id", split.alias("split")))
     ann = AN.latest_annotations(_ann(spark, root))
     counts = ann.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_annotations"))
     out = assigned.join(counts, "image_id", "left").select(

@@ -16,7 +16,7 @@ from sievekit.operators import annotations as AN
 from sievekit.operators.boxes import overlap_pairs
 from sievekit.operators.ranking import positions
 from sievekit.operators.suppression import cap_per_group, greedy_nms, soft_nms
-from sievekit.session import scratch_path
+from sievekit.session import cut_lineage, scratch_path
 from sievekit.sources.tables import load
 
 DET_COLS = ["det_id", "model_id", "image_id", "category_id", "x1", "y1", "x2", "y2", "score"]
@@ -214,7 +214,9 @@ def evaluate_detector_voc(spark: SparkSession, root: str, out_dir: str | None =
     )
     res = res.withColumn("map_model", F.avg("ap").over(Window.partitionBy("model_id")))
     if write:
-        res.write.mode("overwrite").parquet(out_dir or scratch_path(spark, "voc-eval"))
+        target = out_dir or scratch_path(spark, "voc-eval")
+        res.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
     return res
 
 
@@ -401,7 +403,7 @@ def detector_map_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     """Per model and class with GT: n_truth, ap50 and ap50_95; also the kept detections."""
     gt = _gt(spark, root)
     dets = _dets(spark, root)
-    kept = suppress(dets, 0.001, 0.6, 300)
+    kept = cut_lineage(suppress(dets, 0.001, 0.6, 300))
     flags = _threshold_matches(kept, gt)
     truth = n_truth(gt).filter(F.col("n_truth") > 0)
     pts = curve(flags, truth, ("t", "model_id", "category_id"))
@@ -425,6 +427,7 @@ def evaluate_detector_map(spark: SparkSession, root: str, out_dir: str | None =
     if write:
         target = out_dir or scratch_path(spark, "map-eval")
         res.write.mode("overwrite").parquet(f"{target}/per_class")
+        res = spark.read.parquet(f"{target}/per_class")
         bbox = F.array(F.bround("x1", 3), F.bround("y1", 3), F.bround(F.col("x2") - F.col("x1"), 3), F.bround(F.col("y2") - F.col("y1"), 3))
         kept.select("model_id", "image_id", "category_id", bbox.alias("bbox"), F.bround("score", 5).alias("score")).write.mode(
             "overwrite"
@@ -463,6 +466,7 @@ def auto_annotate_images(
     )
     if write:
         target = out_dir or scratch_path(spark, "auto-annotate")
+        out = cut_lineage(out)
         out.write.mode("overwrite").json(f"{target}/candidates")
         out.select("image_id").distinct().join(imgs.select("image_id", "file_name"), "image_id").write.mode("overwrite").option(
             "header", True

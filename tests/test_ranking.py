@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sievekit.operators.ranking import positions, top_k, top_k_per_group
@@ -18,7 +19,8 @@ def _frame(spark, n=3000, seed=3):
     return spark.createDataFrame(pd.DataFrame({"id": np.arange(n), "g": g, "v": v, "x": x})).repartition(7)
 
 
-def test_positions_grouped_with_sums_and_suffix_max(spark):
+@pytest.mark.parametrize("local_limit", [0, 10**9], ids=["distributed", "windowed"])
+def test_positions_grouped_with_sums_and_suffix_max(spark, local_limit):
     df = _frame(spark)
     out = positions(
         df,
@@ -28,6 +30,7 @@ def test_positions_grouped_with_sums_and_suffix_max(spark):
         running={"cum_x": F.col("x")},
         derive={"ratio": F.col("cum_x") / F.col("pos")},
         suffix_max={"env": F.col("cum_x") / F.col("pos")},
+        local_limit=local_limit,
     ).toPandas()
     ref = df.toPandas().sort_values(["g", "v", "id"], ascending=[True, False, True])
     ref["pos"] = ref.groupby("g").cumcount() + 1
@@ -42,9 +45,10 @@ def test_positions_grouped_with_sums_and_suffix_max(spark):
         assert np.allclose(merged[c], merged[c + "_s"])
 
 
-def test_positions_global(spark):
+@pytest.mark.parametrize("local_limit", [0, 10**9], ids=["distributed", "windowed"])
+def test_positions_global(spark, local_limit):
     df = _frame(spark, 500)
-    out = positions(df, [F.col("v"), F.col("id")], name="p").toPandas().sort_values("p")
+    out = positions(df, [F.col("v"), F.col("id")], name="p", local_limit=local_limit).toPandas().sort_values("p")
     ref = df.toPandas().sort_values(["v", "id"])
     assert list(out["id"]) == list(ref["id"])
     assert list(out["p"]) == list(range(1, len(ref) + 1))
