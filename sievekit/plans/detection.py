@@ -583,3 +583,109 @@ def top_k_by_image(dets: DataFrame, k: int) -> DataFrame:
     from sievekit.operators.ranking import top_k_per_group
 
     return top_k_per_group(dets, k, IMAGE_GROUP, [F.col("score").desc(), F.col("det_id").asc()], "_img_rank")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_GT_DETS_SQL = """
+ann AS (SELECT DISTINCT ON (ann_id) * FROM annotations ORDER BY ann_id, updated_at DESC),
+gt AS (
+  SELECT ann_id, image_id, category_id, coalesce(difficult, 0) AS difficult,
+    bbox[1] AS x1, bbox[2] AS y1, bbox[1] + bbox[3] AS x2, bbox[2] + bbox[4] AS y2
+  FROM ann
+  WHERE bbox IS NOT NULL AND len(bbox) = 4 AND list_count(bbox) = 4 AND bbox[3] > 0 AND bbox[4] > 0
+    AND category_id IN (SELECT category_id FROM categories)
+),
+d AS (SELECT DISTINCT ON (det_id) * FROM detections ORDER BY det_id)
+"""
+
+_PAIRS_SQL = """
+pairs AS (
+  SELECT d.det_id, d.model_id, d.category_id, d.score, g.ann_id, g.difficult,
+    greatest(least(d.x2, g.x2) - greatest(d.x1, g.x1) + {e}, 0) * greatest(least(d.y2, g.y2) - greatest(d.y1, g.y1) + {e}, 0) AS inter,
+    (d.x2 - d.x1 + {e}) * (d.y2 - d.y1 + {e}) + (g.x2 - g.x1 + {e}) * (g.y2 - g.y1 + {e}) AS sum_area
+  FROM d JOIN gt g ON d.image_id = g.image_id AND d.category_id = g.category_id
+),
+ious AS (SELECT *, CASE WHEN sum_area - inter > 0 THEN inter / (sum_area - inter) ELSE 0 END AS iou FROM pairs),
+best AS (SELECT DISTINCT ON (det_id) det_id, model_id, ann_id, difficult, iou FROM ious WHERE iou >= 0.5 ORDER BY det_id, iou DESC, ann_id)
+"""
+
+PR_CURVE_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + ","
+    + _PAIRS_SQL.format(e=0)
+    + """,
+win AS (
+  SELECT DISTINCT ON (b.model_id, b.ann_id) b.det_id FROM best b JOIN d USING (det_id)
+  ORDER BY b.model_id, b.ann_id, d.score DESC, b.det_id
+),
+nt AS (SELECT category_id, count(*) AS n_truth FROM gt GROUP BY category_id),
+lab AS (
+  SELECT d.model_id, d.category_id, d.det_id, d.score, d.det_id IN (SELECT det_id FROM win) AS is_tp FROM d
+),
+c AS (
+  SELECT l.*, coalesce(nt.n_truth, 0) AS n_truth,
+    row_number() OVER w AS rank,
+    sum(CAST(is_tp AS BIGINT)) OVER w AS cum_tp,
+    sum(1 - CAST(is_tp AS BIGINT)) OVER w AS cum_fp
+  FROM lab l LEFT JOIN nt USING (category_id)
+  WINDOW w AS (PARTITION BY model_id, category_id ORDER BY score DESC, det_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT model_id, category_id, det_id, score, is_tp, rank, cum_tp, cum_fp, cum_tp / rank AS precision,
+  CASE WHEN n_truth > 0 THEN cum_tp / n_truth END AS recall,
+  max(cum_tp / rank) OVER (PARTITION BY model_id, category_id ORDER BY score DESC, det_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS envelope
+FROM c
+"""
+)
+
+EVALUATE_DETECTOR_VOC_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + ","
+    + _PAIRS_SQL.format(e=1)
+    + """,
+lab0 AS (
+  SELECT d.model_id, d.category_id, d.det_id, d.score, b.ann_id, coalesce(b.difficult = 1, false) AS ignored FROM d LEFT JOIN best b USING (det_id)
+),
+win AS (
+  SELECT DISTINCT ON (model_id, ann_id) det_id FROM lab0 WHERE ann_id IS NOT NULL AND NOT ignored
+  ORDER BY model_id, ann_id, score DESC, det_id
+),
+lab AS (SELECT *, det_id IN (SELECT det_id FROM win) AS is_tp FROM lab0 WHERE NOT ignored),
+nt AS (SELECT category_id, count(*) AS n_truth FROM gt WHERE difficult <> 1 GROUP BY category_id HAVING count(*) > 0),
+c AS (
+  SELECT l.*, row_number() OVER w AS rank, sum(CAST(is_tp AS BIGINT)) OVER w AS cum_tp
+  FROM lab l WINDOW w AS (PARTITION BY model_id, category_id ORDER BY score DESC, det_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+e AS (
+  SELECT *, max(cum_tp / rank) OVER (PARTITION BY model_id, category_id ORDER BY score DESC, det_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS env FROM c
+),
+per AS (
+  SELECT model_id, category_id, count(*) AS n_det, sum(CAST(is_tp AS BIGINT)) AS tp, sum(CASE WHEN is_tp THEN env ELSE 0 END) AS env_sum
+  FROM e GROUP BY model_id, category_id
+),
+models AS (SELECT DISTINCT model_id FROM d),
+rows_ AS (
+  SELECT m.model_id, nt.category_id, nt.n_truth, coalesce(p.n_det, 0) AS n_det, coalesce(p.tp, 0) AS tp,
+    coalesce(p.n_det, 0) - coalesce(p.tp, 0) AS fp, CASE WHEN p.n_det IS NULL THEN 0.0 ELSE p.env_sum / nt.n_truth END AS ap
+  FROM models m CROSS JOIN nt LEFT JOIN per p ON p.model_id = m.model_id AND p.category_id = nt.category_id
+)
+SELECT model_id, category_id, n_truth, n_det, tp, fp, ap, avg(ap) OVER (PARTITION BY model_id) AS map_model FROM rows_
+"""
+)
+
+BOX_OVERLAP_PAIRS_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + """,
+p AS (
+  SELECT d.image_id, d.det_id, g.ann_id, d.category_id = g.category_id AS same_class,
+    greatest(least(d.x2, g.x2) - greatest(d.x1, g.x1), 0) * greatest(least(d.y2, g.y2) - greatest(d.y1, g.y1), 0) AS inter,
+    (d.x2 - d.x1) * (d.y2 - d.y1) + (g.x2 - g.x1) * (g.y2 - g.y1) AS s
+  FROM d JOIN gt g ON d.image_id = g.image_id
+)
+SELECT image_id, det_id, ann_id, same_class, CASE WHEN s - inter > 0 THEN inter / (s - inter) ELSE 0 END AS iou
+FROM p WHERE (CASE WHEN s - inter > 0 THEN inter / (s - inter) ELSE 0 END) >= 0.5
+"""
+)
