@@ -621,3 +621,89 @@ WHERE x2 - x1 > 2 AND y2 - y1 > 2 AND greatest((x2 - x1) / (y2 - y1), (y2 - y1)
   AND w0 * h0 > 0 AND (x2 - x1) * (y2 - y1) / (w0 * h0) > 0.1
 """
 )
+
+LETTERBOX_BOXES_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+b AS (
+  SELECT a.ann_id, a.image_id, a.bbox, CAST(i.width AS DOUBLE) AS W, CAST(i.height AS DOUBLE) AS H
+  FROM ann a JOIN img i USING (image_id)
+  WHERE a.bbox IS NOT NULL AND len(a.bbox) = 4 AND list_count(a.bbox) = 4 AND i.width IS NOT NULL AND i.height IS NOT NULL
+),
+r AS (SELECT *, least(640 / H, 640 / W) AS r FROM b),
+p AS (SELECT *, ((640 - round_even(W * r, 0)) % 32) / 2 AS pad_w, ((640 - round_even(H * r, 0)) % 32) / 2 AS pad_h FROM r)
+SELECT ann_id, image_id, r, pad_w, pad_h, bbox[1] * r + pad_w AS x1, bbox[2] * r + pad_h AS y1,
+  (bbox[1] + bbox[3]) * r + pad_w AS x2, (bbox[2] + bbox[4]) * r + pad_h AS y2
+FROM p
+"""
+)
+
+TILE_LARGE_IMAGES_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+i AS (SELECT image_id, width AS W, height AS H FROM img WHERE width IS NOT NULL AND height IS NOT NULL),
+g AS (SELECT *, floor(512 / 1500 * least(W, H)) AS o FROM i),
+s AS (SELECT *, ceil((o + W) / 2) AS cw, ceil((o + H) / 2) AS ch FROM g),
+tiles AS (
+  SELECT image_id, 0 AS layer, 0 AS x0, 0 AS y0, W AS x1, H AS y1 FROM s
+  UNION ALL
+  SELECT image_id, 1, xs.x0, ys.y0, least(xs.x0 + cw, W), least(ys.y0 + ch, H)
+  FROM s, LATERAL (SELECT unnest([0, floor(cw - o)]) AS x0) xs, LATERAL (SELECT unnest([0, floor(ch - o)]) AS y0) ys
+),
+c AS (
+  SELECT image_id, bbox[1] + bbox[3] / 2 AS cx, bbox[2] + bbox[4] / 2 AS cy FROM ann
+  WHERE bbox IS NOT NULL AND len(bbox) = 4 AND list_count(bbox) = 4 AND bbox[3] > 0 AND bbox[4] > 0
+)
+SELECT t.image_id, CAST(t.layer AS INTEGER) AS layer, CAST(t.x0 AS INTEGER) AS x0, CAST(t.y0 AS INTEGER) AS y0,
+  CAST(t.x1 AS INTEGER) AS x1, CAST(t.y1 AS INTEGER) AS y1,
+  count(c.image_id) AS n_boxes
+FROM tiles t LEFT JOIN c ON c.image_id = t.image_id AND c.cx >= t.x0 AND c.cx < t.x1 AND c.cy >= t.y0 AND c.cy < t.y1
+GROUP BY ALL
+"""
+)
+
+KEYPOINTS_TO_COCO_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+k AS (
+  SELECT ann_id, image_id, bbox,
+    list_transform(keypoints, lambda x, i: CASE WHEN i % 3 = 0 AND x = 1 THEN 2.0 ELSE x END) AS kp
+  FROM ann WHERE keypoints IS NOT NULL AND bbox IS NOT NULL AND len(bbox) = 4 AND list_count(bbox) = 4
+)
+SELECT ann_id, image_id, kp AS keypoints,
+  CAST(len(list_filter(kp, lambda x, i: i % 3 = 0 AND x > 0)) AS INTEGER) AS num_keypoints, bbox, bbox[3] * bbox[4] AS area
+FROM k
+"""
+)
+
+REMAP_CATEGORIES_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+k AS (
+  SELECT category_id, name, CAST(row_number() OVER (ORDER BY category_id) - 1 AS INTEGER) AS new_class
+  FROM categories WHERE supercategory = 'vehicle'
+)
+SELECT a.ann_id, a.image_id, a.category_id, k.new_class, k.name FROM ann a JOIN k USING (category_id)
+"""
+)
+
+EXPORT_YOLO_LABELS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+c AS (SELECT category_id, CAST(row_number() OVER (ORDER BY category_id) - 1 AS INTEGER) AS cls FROM categories),
+b AS (
+  SELECT a.ann_id, a.image_id, a.bbox, i.file_name, CAST(i.width AS DOUBLE) AS W, CAST(i.height AS DOUBLE) AS H, c.cls
+  FROM ann a JOIN img i USING (image_id) JOIN c USING (category_id)
+  WHERE a.bbox IS NOT NULL AND len(a.bbox) = 4 AND list_count(a.bbox) = 4 AND a.bbox[3] > 0 AND a.bbox[4] > 0
+    AND coalesce(a.difficult, 0) <> 1 AND i.width IS NOT NULL AND i.height IS NOT NULL
+)
+SELECT ann_id, image_id, regexp_replace(trim(file_name), '\\.[^./\\\\]*$', '') || '.txt' AS label_file, cls,
+  (bbox[1] + bbox[3] / 2) / W AS cx, (bbox[2] + bbox[4] / 2) / H AS cy, bbox[3] / W AS nw, bbox[4] / H AS nh
+FROM b
+"""
+)

@@ -689,3 +689,60 @@ SELECT image_id, det_id, ann_id, same_class, CASE WHEN s - inter > 0 THEN inter
 FROM p WHERE (CASE WHEN s - inter > 0 THEN inter / (s - inter) ELSE 0 END) >= 0.5
 """
 )
+
+OPERATING_POINT_F1_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + ","
+    + _PAIRS_SQL.format(e=0)
+    + """,
+win AS (
+  SELECT DISTINCT ON (b.model_id, b.ann_id) b.det_id FROM best b JOIN d USING (det_id)
+  ORDER BY b.model_id, b.ann_id, d.score DESC, b.det_id
+),
+lab AS (SELECT d.model_id, d.category_id, d.score, d.det_id IN (SELECT det_id FROM win) AS is_tp FROM d),
+cnt AS (
+  SELECT model_id, category_id, sum(CAST(is_tp AS BIGINT)) AS tp, sum(1 - CAST(is_tp AS BIGINT)) AS fp
+  FROM lab WHERE score >= 0.5 GROUP BY model_id, category_id
+),
+nt AS (SELECT category_id, count(*) AS n_truth FROM gt GROUP BY category_id),
+keys AS (
+  SELECT DISTINCT model_id, category_id FROM d
+  UNION SELECT m.model_id, nt.category_id FROM (SELECT DISTINCT model_id FROM d) m CROSS JOIN nt
+),
+r AS (
+  SELECT k.model_id, k.category_id, coalesce(nt.n_truth, 0) AS n_truth, coalesce(c.tp, 0) AS tp, coalesce(c.fp, 0) AS fp
+  FROM keys k LEFT JOIN nt USING (category_id) LEFT JOIN cnt c ON c.model_id = k.model_id AND c.category_id = k.category_id
+),
+pr AS (
+  SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision, CASE WHEN n_truth > 0 THEN tp / n_truth ELSE 0.0 END AS recall FROM r
+)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM pr
+"""
+)
+
+MULTILABEL_IMAGE_REPORT_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + """,
+t AS (SELECT image_id, list(DISTINCT category_id) AS T FROM gt GROUP BY image_id),
+m AS (SELECT DISTINCT model_id FROM d),
+p AS (
+  SELECT model_id, image_id, list(DISTINCT category_id) AS P FROM d
+  WHERE score >= 0.5 AND category_id IN (SELECT category_id FROM categories) GROUP BY model_id, image_id
+),
+j AS (
+  SELECT m.model_id, t.image_id, t.T, coalesce(p.P, []) AS P FROM m CROSS JOIN t
+  LEFT JOIN p ON p.model_id = m.model_id AND p.image_id = t.image_id
+),
+s AS (
+  SELECT model_id, len(list_intersect(T, P)) AS i, len(T) AS nt, len(P) AS np,
+    list_sort(T) = list_sort(P) AS same FROM j
+)
+SELECT model_id, count(*) AS n_images, avg(CAST(same AS DOUBLE)) AS subset_accuracy,
+  avg((nt + np - 2 * i) / (SELECT count(*) FROM categories)) AS hamming_loss,
+  avg(CASE WHEN np > 0 THEN i / np ELSE 0.0 END) AS precision, avg(i / nt) AS recall,
+  avg(CASE WHEN nt + np > 0 THEN 2 * i / (nt + np) ELSE 0.0 END) AS f1
+FROM s GROUP BY model_id
+"""
+)
