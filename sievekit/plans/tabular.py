@@ -687,3 +687,50 @@ SELECT contact_id,
   CAST(floor(epoch_us(called_at) / 1000000) AS BIGINT) AS epoch
 FROM contacts
 """
+
+SCALE_COLUMNS_SQL = """
+WITH s AS (
+  SELECT avg(duration) AS mu, stddev_pop(duration) AS sd, min(age) AS lo, max(age) AS hi,
+    quantile_cont(campaign, 0.25) AS q25, quantile_cont(campaign, 0.5) AS q50, quantile_cont(campaign, 0.75) AS q75
+  FROM contacts
+)
+SELECT contact_id,
+  (duration - mu) / CASE WHEN sd IS NULL OR sd = 0 THEN 1 ELSE sd END AS duration_std,
+  (age - lo) / CASE WHEN hi - lo = 0 OR hi IS NULL THEN 1 ELSE hi - lo END AS age_minmax,
+  (campaign - q50) / CASE WHEN q75 - q25 = 0 OR q25 IS NULL THEN 1 ELSE q75 - q25 END AS campaign_robust
+FROM contacts, s
+"""
+
+LOG_SCALE_SQL = """
+WITH m AS (SELECT min(duration) AS m FROM contacts),
+v AS (SELECT contact_id, ln(greatest(duration - m + 1, 1)) AS v FROM contacts, m),
+s AS (SELECT avg(v) AS mu, stddev_pop(v) AS sd FROM v)
+SELECT contact_id, (v - mu) / CASE WHEN sd IS NULL OR sd = 0 THEN 1 ELSE sd END AS duration_log FROM v, s
+"""
+
+IMPUTE_COLUMNS_SQL = """
+WITH e AS (SELECT contact_id, age, CASE WHEN education = '\\N' THEN NULL ELSE education END AS edu FROM contacts),
+m AS (SELECT avg(age) AS mean_age FROM e),
+md AS (SELECT edu FROM e WHERE edu IS NOT NULL GROUP BY edu ORDER BY count(*) DESC, edu LIMIT 1)
+SELECT contact_id, coalesce(CAST(age AS DOUBLE), mean_age) AS age_filled, coalesce(e.edu, md.edu) AS education_filled
+FROM e, m, md
+"""
+
+DISCRETIZE_SQL = """
+WITH v AS (SELECT list_sort(list(duration)) AS xs FROM contacts WHERE duration IS NOT NULL),
+u AS (SELECT count(DISTINCT duration) AS u FROM contacts),
+k AS (SELECT CAST(round_even(pow(u, 0.25), 0) AS INTEGER) + 1 AS k FROM u),
+q AS (SELECT unnest(range(0, k + 1)) AS j, k, xs FROM v, k),
+h AS (SELECT (len(xs) - 1) * (j / k) AS h, xs FROM q),
+e AS (
+  SELECT list_sort(list_distinct(list(
+    xs[CAST(floor(h) AS INTEGER) + 1] + (h - floor(h)) * (xs[CAST(ceil(h) AS INTEGER) + 1] - xs[CAST(floor(h) AS INTEGER) + 1])
+  ))) AS edges FROM h
+)
+SELECT contact_id,
+  CASE WHEN duration IS NULL THEN NULL
+       ELSE CAST(len(list_filter(edges[2:len(edges) - 1], lambda x: x <= duration)) AS INTEGER) END AS bin,
+  CAST(len(edges) - 1 AS INTEGER) AS n_bins
+FROM contacts, e
+"""
+
