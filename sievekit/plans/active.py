@@ -459,3 +459,190 @@ SELECT sample_id, total, CAST(row_number() OVER (ORDER BY total, sample_id) AS I
 FROM s QUALIFY rank <= 1000
 """
 )
+
+_LABELS_SQL = """
+lab0 AS (
+  SELECT DISTINCT ON (sample_id) sample_id, path, label_json,
+    CASE WHEN label_json IS NOT NULL AND json_valid(replace(label_json, '''', '"')) THEN replace(label_json, '''', '"') END AS j
+  FROM pool ORDER BY sample_id
+),
+labs AS (
+  SELECT *, CASE WHEN j IS NOT NULL AND json_type(j, '$.annotations') = 'ARRAY'
+    THEN list_transform(json_extract_string(j, '$.annotations[*].category_id'), lambda x: trim(x)) END AS classes
+  FROM lab0
+),
+truth AS (
+  SELECT l.sample_id, CAST(c.category_id - 1 AS INTEGER) AS truth
+  FROM labs l JOIN categories c ON c.name = l.classes[1] AND c.category_id BETWEEN 1 AND 10
+)
+"""
+
+PARSE_MANIFEST_SQL = (
+    "WITH"
+    + _LABELS_SQL
+    + """
+SELECT sample_id, path, classes AS annotations, classes[1] AS single_label,
+  CASE WHEN label_json IS NULL THEN 'unlabelled' WHEN classes IS NULL THEN 'invalid' WHEN len(classes) = 0 THEN 'empty' ELSE 'labelled' END AS status
+FROM labs
+"""
+)
+
+CALIBRATE_CONFIDENCE_THRESHOLD_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + ","
+    + _LABELS_SQL
+    + """,
+r AS (
+  SELECT t.sample_id, list_max(p.probs) AS conf, CAST(list_position(p.probs, list_max(p.probs)) - 1 = t.truth AS INTEGER) AS ok
+  FROM truth t JOIN p USING (sample_id)
+),
+o AS (
+  SELECT *, row_number() OVER (ORDER BY conf, sample_id) - 1 AS i, count(*) OVER () AS n,
+    sum(ok) OVER (ORDER BY conf DESC, sample_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS suffix_ok
+  FROM r
+),
+hit AS (SELECT min_by(conf, i) AS theta FROM o WHERE i >= floor(0.1 * n) + 1 AND i <= n - 1 AND suffix_ok >= 0.8 * (n - i)),
+th AS (SELECT coalesce((SELECT theta FROM hit), 0.99) AS theta)
+SELECT (SELECT count(*) FROM r) AS n_labelled, th.theta, (SELECT avg(ok) FROM r WHERE conf >= th.theta) AS kept_accuracy FROM th
+"""
+)
+
+PREDICTION_COLUMNS_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """
+SELECT p.sample_id, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS pred, c.name AS pred_name, list_max(probs) AS top_p,
+  list_transform(list_filter(range(10), lambda i: probs[i + 1] > 0.5), lambda i: CAST(i AS INTEGER)) AS above
+FROM p LEFT JOIN categories c ON c.category_id = list_position(probs, list_max(probs))
+"""
+)
+
+BALD_QUERY_SQL = """
+WITH latest AS (SELECT max(round) AS r FROM scores),
+ps AS (
+  SELECT DISTINCT ON (sample_id, pass_id) sample_id, pass_id, probs FROM scores, latest
+  WHERE round = latest.r AND probs IS NOT NULL AND len(probs) = 10 AND list_count(probs) = 10
+  ORDER BY sample_id, pass_id
+),
+unl AS (SELECT DISTINCT sample_id FROM pool WHERE label_json IS NULL),
+el AS (SELECT sample_id, pass_id, k, probs[k] AS v FROM ps, range(1, 11) t(k)),
+m AS (SELECT sample_id, k, avg(v) AS mv, stddev_pop(v) AS sd FROM el GROUP BY sample_id, k),
+hm AS (SELECT sample_id, -sum(CASE WHEN mv > 0 THEN mv * ln(mv) ELSE 0 END) AS h_mean, avg(sd) AS mean_sd FROM m GROUP BY sample_id),
+he AS (SELECT sample_id, avg(-list_sum(list_transform(probs, lambda x: CASE WHEN x > 0 THEN x * ln(x) ELSE 0.0 END))) AS mean_h FROM ps GROUP BY sample_id),
+s AS (SELECT sample_id, h_mean - mean_h AS score FROM hm JOIN he USING (sample_id) JOIN unl USING (sample_id))
+SELECT sample_id, score, CAST(row_number() OVER (ORDER BY score DESC, sample_id) AS INTEGER) AS rank FROM s QUALIFY rank <= 1000
+"""
+
+MEAN_STD_QUERY_SQL = BALD_QUERY_SQL.replace(
+    "s AS (SELECT sample_id, h_mean - mean_h AS score FROM hm JOIN he USING (sample_id) JOIN unl USING (sample_id))",
+    "s AS (SELECT sample_id, mean_sd AS score FROM hm JOIN unl USING (sample_id))",
+)
+
+LABELING_ROUND_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + ","
+    + _LABELS_SQL
+    + """,
+pr AS (SELECT sample_id, list_max(probs) AS conf, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS pred FROM p),
+r AS (SELECT t.sample_id, t.truth, pr.conf, CAST(pr.pred = t.truth AS INTEGER) AS ok FROM truth t JOIN pr USING (sample_id)),
+o AS (
+  SELECT *, row_number() OVER (ORDER BY conf, sample_id) - 1 AS i, count(*) OVER () AS n,
+    sum(ok) OVER (ORDER BY conf DESC, sample_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS suffix_ok
+  FROM r
+),
+th AS (SELECT coalesce((SELECT min_by(conf, i) FROM o WHERE i >= floor(0.1 * n) + 1 AND i <= n - 1 AND suffix_ok >= 0.8 * (n - i)), 0.99) AS theta),
+u AS (SELECT l.sample_id, pr.conf, pr.pred FROM labs l JOIN pr USING (sample_id) WHERE l.label_json IS NULL),
+auto_ AS (SELECT sample_id, 'auto' AS status, pred AS class FROM u, th WHERE conf > th.theta),
+rest AS (SELECT u.* FROM u, th WHERE NOT (conf > th.theta)),
+q AS (SELECT sample_id FROM rest ORDER BY conf, sample_id LIMIT 1000),
+allr AS (
+  SELECT sample_id, 'labelled' AS status, truth AS class FROM truth
+  UNION ALL SELECT * FROM auto_
+  UNION ALL SELECT sample_id, 'query', CAST(NULL AS INTEGER) FROM q
+  UNION ALL SELECT sample_id, 'pool', CAST(NULL AS INTEGER) FROM rest WHERE sample_id NOT IN (SELECT sample_id FROM q)
+)
+SELECT sample_id, status, class, th.theta FROM allr, th
+"""
+)
+
+CLASSIFICATION_REPORT_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + ","
+    + _LABELS_SQL
+    + """,
+r AS (SELECT t.truth, CAST(list_position(p.probs, list_max(p.probs)) - 1 AS INTEGER) AS pred FROM truth t JOIN p USING (sample_id)),
+cls AS (SELECT truth AS cls FROM r UNION SELECT pred FROM r),
+c AS (
+  SELECT cls,
+    (SELECT count(*) FROM r WHERE truth = cls) AS support,
+    (SELECT count(*) FROM r WHERE truth = cls AND pred = cls) AS tp,
+    (SELECT count(*) FROM r WHERE pred = cls AND truth <> cls) AS fp
+  FROM cls
+),
+m AS (
+  SELECT cls, support, tp, fp, support - tp AS fn,
+    CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+    CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall
+  FROM c
+),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM m)
+SELECT cls, support, tp, fp, fn, precision, recall, f1,
+  (SELECT avg(CAST(truth = pred AS DOUBLE)) FROM r) AS accuracy, avg(f1) OVER () AS macro_f1
+FROM f
+"""
+)
+
+PSEUDO_LABEL_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+c AS (
+  SELECT sample_id, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS cls, list_max(probs) AS top
+  FROM unl JOIN p USING (sample_id)
+),
+q AS (SELECT cls, quantile_cont(top, 0.8) AS q FROM c GROUP BY cls),
+m AS (SELECT greatest(10, CAST(floor((SELECT count(*) FROM unl) / 10 * 0.2) AS INTEGER)) AS m)
+SELECT 'threshold' AS mode, sample_id, cls, top FROM c WHERE top >= 0.8
+UNION ALL
+SELECT 'quantile', sample_id, c.cls, top FROM c JOIN q USING (cls) WHERE top >= q.q
+UNION ALL
+SELECT 'number', sample_id, cls, top FROM (
+  SELECT *, row_number() OVER (PARTITION BY cls ORDER BY top DESC, sample_id) AS r FROM c
+) WHERE r <= (SELECT m FROM m)
+"""
+)
+
+CEAL_ROUND_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+c AS (
+  SELECT sample_id, -list_sum(list_transform(probs, lambda x: CASE WHEN x > 0 THEN x * ln(x) ELSE 0.0 END)) AS entropy,
+    CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS cls
+  FROM unl JOIN p USING (sample_id)
+),
+q AS (SELECT sample_id FROM c ORDER BY entropy DESC, sample_id LIMIT 1000),
+d AS (SELECT 5e-5 - 3.3e-7 * (SELECT r FROM latest) AS delta)
+SELECT sample_id, entropy, 'query' AS status, CAST(NULL AS INTEGER) AS pseudo_class, d.delta FROM c, d WHERE sample_id IN (SELECT sample_id FROM q)
+UNION ALL
+SELECT sample_id, entropy, 'pseudo', cls, d.delta FROM c, d WHERE sample_id NOT IN (SELECT sample_id FROM q) AND entropy < d.delta
+"""
+)
+
+COMPARE_LABELLED_SETS_SQL = """
+WITH rows_ AS (
+  SELECT DISTINCT sample_id, round,
+    CASE WHEN json_valid(replace(label_json, '''', '"')) AND json_type(replace(label_json, '''', '"'), '$.annotations') = 'ARRAY'
+      THEN list_sort(list_distinct(list_transform(json_extract_string(replace(label_json, '''', '"'), '$.annotations[*].category_id'), lambda x: trim(x))))
+      ELSE [] END AS cls
+  FROM pool WHERE label_json IS NOT NULL
+),
+a AS (SELECT sample_id, list_sort(list_distinct(flatten(list(cls)))) AS ca FROM rows_ WHERE round <= 2 GROUP BY sample_id),
+b AS (SELECT sample_id, list_sort(list_distinct(flatten(list(cls)))) AS cb FROM rows_ WHERE round <= 3 GROUP BY sample_id)
+SELECT coalesce(a.sample_id, b.sample_id) AS sample_id,
+  CASE WHEN a.sample_id IS NULL THEN 'added' WHEN b.sample_id IS NULL THEN 'removed' WHEN ca <> cb THEN 'changed' ELSE 'same' END AS change
+FROM a FULL JOIN b USING (sample_id)
+"""
