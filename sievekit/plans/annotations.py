@@ -707,3 +707,94 @@ SELECT ann_id, image_id, regexp_replace(trim(file_name), '\\.[^./\\\\]*$', '') |
 FROM b
 """
 )
+
+INGEST_ANNOTATIONS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+v AS (
+  SELECT a.*, c.name, i.width, i.height, i.split, i.image_id IS NOT NULL AS has_img,
+    CASE WHEN a.bbox IS NOT NULL AND len(a.bbox) = 4 AND list_count(a.bbox) = 4 THEN a.bbox END AS b
+  FROM ann a LEFT JOIN categories c USING (category_id) LEFT JOIN img i USING (image_id)
+),
+k AS (
+  SELECT *, least(greatest(b[1], 0), width) AS cx1, least(greatest(b[2], 0), height) AS cy1,
+    least(greatest(b[1] + b[3], 0), width) AS cx2, least(greatest(b[2] + b[4], 0), height) AS cy2
+  FROM v
+)
+SELECT ann_id, image_id, category_id, name, cx1 AS x1, cy1 AS y1, cx2 AS x2, cy2 AS y2,
+  coalesce(difficult = 1, false) AS difficult, coalesce(iscrowd = 1, false) AS iscrowd, split, updated_at
+FROM k
+WHERE b IS NOT NULL AND b[3] > 0 AND b[4] > 0 AND name IS NOT NULL AND has_img AND width IS NOT NULL AND height IS NOT NULL
+  AND (cx2 - cx1) * (cy2 - cy1) > 0
+"""
+)
+
+FILTER_ANNOTATED_IMAGES_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+a AS (
+  SELECT image_id, bbox, keypoints IS NOT NULL AND len(keypoints) >= 3 AS has_kp,
+    CASE WHEN keypoints IS NOT NULL AND len(keypoints) >= 3
+      THEN len(list_filter(range(CAST(floor(len(keypoints) / 3) AS BIGINT)), lambda t: keypoints[t * 3 + 3] > 0)) ELSE 0 END AS vis
+  FROM ann WHERE bbox IS NOT NULL AND len(bbox) = 4 AND list_count(bbox) = 4
+),
+g AS (
+  SELECT image_id, count(*) AS n_annotations, bool_and(bbox[3] <= 1 OR bbox[4] <= 1) AS tiny, bool_or(has_kp) AS any_kp,
+    CAST(sum(vis) AS BIGINT) AS n_visible_keypoints
+  FROM a GROUP BY image_id
+)
+SELECT image_id, n_annotations, n_visible_keypoints FROM g
+WHERE image_id IN (SELECT image_id FROM img) AND NOT tiny AND (NOT any_kp OR n_visible_keypoints >= 10)
+"""
+)
+
+POLYGON_BOXES_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+s AS (
+  SELECT a.ann_id, a.image_id, i.width AS W, i.height AS H, unnest(a.segmentation) AS poly
+  FROM ann a JOIN img i USING (image_id) WHERE a.segmentation IS NOT NULL AND i.width IS NOT NULL AND i.height IS NOT NULL
+),
+p AS (
+  SELECT ann_id, image_id, W, H, poly[2 * t + 1] AS x, poly[2 * t + 2] AS y
+  FROM s, LATERAL (SELECT unnest(range(CAST(floor(len(poly) / 2) AS BIGINT))) AS t)
+)
+SELECT ann_id, image_id, CAST(count(*) AS INTEGER) AS n_points, min(x) AS x1, min(y) AS y1, max(x) AS x2, max(y) AS y2
+FROM p WHERE x >= 0 AND x <= W AND y >= 0 AND y <= H GROUP BY ann_id, image_id
+"""
+)
+
+IMAGE_WEIGHTS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+o AS (SELECT image_id, category_id FROM ann WHERE category_id IN (SELECT category_id FROM categories)),
+n AS (SELECT c.category_id, count(o.category_id) AS n FROM categories c LEFT JOIN o USING (category_id) GROUP BY c.category_id),
+w AS (SELECT category_id, (1.0 / greatest(n, 1)) / sum(1.0 / greatest(n, 1)) OVER () AS w FROM n)
+SELECT image_id, count(*) AS n_objects, sum(w) AS weight FROM o JOIN w USING (category_id) GROUP BY image_id
+"""
+)
+
+ANCHOR_FITNESS_SQL = (
+    "WITH"
+    + _LATEST_ANN_SQL
+    + """,
+b AS (
+  SELECT a.ann_id, a.bbox[3] * 640.0 / greatest(i.width, i.height) AS bw, a.bbox[4] * 640.0 / greatest(i.width, i.height) AS bh
+  FROM ann a JOIN img i USING (image_id)
+  WHERE a.bbox IS NOT NULL AND len(a.bbox) = 4 AND list_count(a.bbox) = 4 AND a.bbox[3] > 0 AND a.bbox[4] > 0
+    AND a.category_id IN (SELECT category_id FROM categories) AND i.width IS NOT NULL AND i.height IS NOT NULL
+),
+an AS (SELECT * FROM (VALUES (10, 13), (16, 30), (33, 23), (30, 61), (62, 45), (59, 119), (116, 90), (156, 198), (373, 326)) t(aw, ah)),
+f AS (
+  SELECT b.ann_id, b.bw, b.bh, an.aw, an.ah, least(bw / aw, aw / bw, bh / ah, ah / bh) AS fit,
+    least(bw, aw) * least(bh, ah) / (bw * bh + aw * ah - least(bw, aw) * least(bh, ah)) AS iou
+  FROM b, an
+),
+per AS (SELECT ann_id, max(fit) AS best_fit, count(*) FILTER (WHERE fit > 0.25) AS n_fit, max(iou) AS best_iou FROM f GROUP BY ann_id)
+SELECT count(*) AS n_boxes, avg(CASE WHEN best_fit > 0.25 THEN 1.0 ELSE 0.0 END) AS bpr, avg(n_fit) AS aat, avg(best_iou) AS mean_best_iou FROM per
+"""
+)
