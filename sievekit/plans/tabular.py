@@ -734,3 +734,116 @@ SELECT contact_id,
 FROM contacts, e
 """
 
+
+NORMALIZE_MISSING_SQL = """
+SELECT contact_id, CASE WHEN education = '\\N' THEN NULL ELSE education END AS education,
+  CASE WHEN balance = '\\N' THEN NULL
+       WHEN isinf(TRY_CAST(trim(balance) AS DOUBLE)) OR isnan(TRY_CAST(trim(balance) AS DOUBLE)) THEN NULL
+       ELSE TRY_CAST(trim(balance) AS DOUBLE) END AS balance,
+  y
+FROM contacts WHERE y IS NOT NULL AND y <> '\\N'
+"""
+
+_STRING_COLUMNS = ["job", "marital", "education", "balance", "housing", "loan", "contact", "month", "poutcome", "branch_code", "notes", "job_copy", "tags", "y"]
+
+CORRECT_TYPES_SQL = (
+    "WITH r AS (SELECT count(*) AS n FROM contacts),\nc AS ("
+    + "\n  UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(DISTINCT NULLIF({c}, '\\N')) AS n_distinct,
+    count(*) FILTER (WHERE NULLIF({c}, '\\N') IS NOT NULL AND TRY_CAST(trim({c}) AS DOUBLE) IS NULL) AS n_bad FROM contacts"""
+        for c in _STRING_COLUMNS
+    )
+    + """
+)
+SELECT column_name, n_distinct, n_bad,
+  CASE WHEN n_distinct <= pow(r.n, 0.5) THEN 'categorical' WHEN n_bad = 0 THEN 'numeric' ELSE 'text' END AS kind
+FROM c, r
+"""
+)
+
+_IDLIKE_COLUMNS = {
+    "contact_id": True, "age": True, "job": True, "marital": True, "education": True, "balance": True, "housing": True, "loan": True,
+    "contact": True, "day": True, "month": True, "duration": False, "campaign": True, "pdays": True, "previous": True, "poutcome": True,
+    "called_at": False, "branch_code": True, "notes": True, "job_copy": True, "lat": False, "lon": False, "tags": True,
+}
+
+DROP_UNINFORMATIVE_COLUMNS_SQL = (
+    "WITH r AS (SELECT count(*) AS n FROM contacts),\nc AS ("
+    + "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, {str(idl).lower()} AS idlike_type FROM contacts"
+        for c, idl in _IDLIKE_COLUMNS.items()
+    )
+    + """
+)
+SELECT column_name, n_distinct,
+  CASE WHEN n_distinct <= 1 THEN 'constant' WHEN idlike_type AND n_distinct / r.n > 0.99 THEN 'idlike' END AS reason
+FROM c, r
+"""
+)
+
+_NUMERIC_COLUMNS = ["age", "day", "duration", "campaign", "pdays", "previous", "lat", "lon"]
+
+SHAPE_STATS_SQL = (
+    "WITH c AS ("
+    + "\n  UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, avg(power(x - m, 2)) AS m2, avg(power(x - m, 3)) AS m3, avg(power(x - m, 4)) AS m4
+  FROM (SELECT CAST({c} AS DOUBLE) AS x, avg(CAST({c} AS DOUBLE)) OVER () AS m FROM contacts WHERE {c} IS NOT NULL)"""
+        for c in _NUMERIC_COLUMNS
+    )
+    + """
+),
+s AS (
+  SELECT column_name, CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skew, CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis FROM c
+)
+SELECT column_name, skew, kurtosis, coalesce(abs(skew) > 0.5 OR abs(kurtosis) > 0.5, false) AS flagged FROM s
+"""
+)
+
+COVARIATE_SHIFT_SQL = """
+WITH t AS (
+  SELECT CAST(called_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AS INTEGER) AS is_test, * EXCLUDE (contact_id, called_at, y) FROM contacts
+),
+tv AS (SELECT is_test, coalesce(COLUMNS(* EXCLUDE (is_test))::VARCHAR, chr(0)) FROM t),
+u AS (UNPIVOT tv ON COLUMNS(* EXCLUDE (is_test)) INTO NAME k VALUE v),
+pv AS (SELECT k, v, sum(is_test) AS nt, count(*) AS na FROM u GROUP BY k, v),
+ps AS (SELECT k, nt / na AS score, sum(nt) AS nt, sum(na - nt) AS nr FROM pv GROUP BY k, nt / na),
+b AS (SELECT *, coalesce(sum(nr) OVER (PARTITION BY k ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM ps),
+r AS (SELECT k, sum(nt * (below + 0.5 * nr)) AS u, sum(nt) AS n_test, sum(nr) AS n_train FROM b GROUP BY k)
+SELECT k AS column_name, CAST(n_train AS BIGINT) AS n_train, CAST(n_test AS BIGINT) AS n_test, u / (n_test * n_train) AS auc,
+  u / (n_test * n_train) > 0.7 AS flagged
+FROM r
+"""
+
+ORDINAL_ENCODE_SQL = """
+WITH fit AS (SELECT * FROM contacts WHERE called_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+j AS (SELECT job AS v, CAST(row_number() OVER (ORDER BY job) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT job FROM fit WHERE job IS NOT NULL)),
+m AS (SELECT month AS v, CAST(row_number() OVER (ORDER BY month) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT month FROM fit WHERE month IS NOT NULL))
+SELECT c.contact_id,
+  CASE WHEN c.job IS NULL THEN NULL ELSE coalesce(j.code, CAST((SELECT count(*) FROM j) AS INTEGER)) END AS job_code,
+  CASE WHEN c.month IS NULL THEN NULL ELSE coalesce(m.code, CAST((SELECT count(*) FROM m) AS INTEGER)) END AS month_code
+FROM contacts c LEFT JOIN j ON c.job = j.v LEFT JOIN m ON c.month = m.v
+"""
+
+MULTI_VALUE_ENCODE_SQL = """
+WITH t AS (SELECT contact_id, list_filter(string_split(coalesce(tags, ''), '|'), lambda x: x <> '') AS toks FROM contacts),
+v AS (SELECT tok, CAST(row_number() OVER (ORDER BY tok) AS INTEGER) AS code FROM (SELECT DISTINCT unnest(toks) AS tok FROM t)),
+L AS (SELECT max(len(toks)) AS L FROM t),
+e AS (SELECT contact_id, toks, unnest(generate_series(1, greatest(len(toks), 1))) AS i FROM t),
+c AS (
+  SELECT e.contact_id, list(CASE WHEN e.i <= len(e.toks) THEN v.code END ORDER BY e.i) FILTER (WHERE e.i <= len(e.toks)) AS codes
+  FROM e LEFT JOIN v ON v.tok = e.toks[e.i] GROUP BY e.contact_id
+)
+SELECT t.contact_id, list_concat(coalesce(c.codes, []), list_transform(range((SELECT L FROM L) - len(coalesce(c.codes, []))), lambda x: 0)) AS codes
+FROM t LEFT JOIN c USING (contact_id)
+"""
+
+PREQUENTIAL_SPLIT_SQL = """
+WITH n AS (SELECT count(*) AS n FROM contacts),
+b AS (SELECT n, n // 5 AS block, n - 5 * (n // 5) AS rem FROM n),
+k AS (SELECT unnest(range(1, 5)) AS k)
+SELECT 'growing' AS strategy, CAST(k AS INTEGER) AS fold, CAST(0 AS BIGINT) AS train_start, rem + block * k - 1 AS train_end,
+  rem + block * k AS test_start, rem + block * k + block - 1 AS test_end FROM b, k
+UNION ALL
+SELECT 'gap', CAST(k AS INTEGER), 0, CASE WHEN k - 1 = 0 THEN 0 ELSE rem + block * (k - 1) END - 1,
+  rem + block * k, rem + block * k + block - 1 FROM b, k WHERE k >= 2
+"""
