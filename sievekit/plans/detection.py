@@ -746,3 +746,68 @@ SELECT model_id, count(*) AS n_images, avg(CAST(same AS DOUBLE)) AS subset_accur
 FROM s GROUP BY model_id
 """
 )
+
+LOG_AVERAGE_MISS_RATE_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + ","
+    + _PAIRS_SQL.format(e=0)
+    + """,
+win AS (
+  SELECT DISTINCT ON (b.model_id, b.ann_id) b.det_id FROM best b JOIN d USING (det_id)
+  ORDER BY b.model_id, b.ann_id, d.score DESC, b.det_id
+),
+nt AS (SELECT category_id, count(*) AS n_truth FROM gt GROUP BY category_id),
+ni AS (SELECT count(DISTINCT image_id) AS n FROM images),
+c AS (
+  SELECT d.model_id, d.category_id, nt.n_truth,
+    sum(CAST(d.det_id IN (SELECT det_id FROM win) AS BIGINT)) OVER w AS cum_tp,
+    sum(1 - CAST(d.det_id IN (SELECT det_id FROM win) AS BIGINT)) OVER w AS cum_fp
+  FROM d JOIN nt USING (category_id)
+  WINDOW w AS (PARTITION BY d.model_id, d.category_id ORDER BY d.score DESC, d.det_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+refs AS (SELECT k, pow(10, -2 + k / 4) AS ref FROM range(9) t(k)),
+m AS (SELECT DISTINCT model_id FROM d),
+grid AS (SELECT m.model_id, nt.category_id, nt.n_truth, refs.k, refs.ref FROM m, nt, refs),
+hit AS (
+  SELECT g.model_id, g.category_id, g.k, max(c.cum_tp / g.n_truth) AS r
+  FROM grid g LEFT JOIN c ON c.model_id = g.model_id AND c.category_id = g.category_id AND c.cum_fp / (SELECT n FROM ni) <= g.ref
+  GROUP BY ALL
+)
+SELECT model_id, category_id, exp(avg(ln(greatest(1 - coalesce(r, 0.0), 1e-10)))) AS lamr FROM hit GROUP BY model_id, category_id
+"""
+)
+
+DETECTION_CONFUSION_MATRIX_SQL = (
+    "WITH"
+    + _GT_DETS_SQL
+    + """,
+dd AS (SELECT * FROM d WHERE score > 0.25),
+p AS (
+  SELECT dd.model_id, dd.det_id, g.ann_id, dd.category_id AS pred, g.category_id AS truth,
+    greatest(least(dd.x2, g.x2) - greatest(dd.x1, g.x1), 0) * greatest(least(dd.y2, g.y2) - greatest(dd.y1, g.y1), 0) AS inter,
+    (dd.x2 - dd.x1) * (dd.y2 - dd.y1) + (g.x2 - g.x1) * (g.y2 - g.y1) AS s
+  FROM dd JOIN gt g ON dd.image_id = g.image_id
+),
+pi AS (SELECT *, CASE WHEN s - inter > 0 THEN inter / (s - inter) ELSE 0 END AS iou FROM p),
+pd_ AS (SELECT DISTINCT ON (det_id) * FROM pi WHERE iou > 0.45 ORDER BY det_id, iou DESC, ann_id),
+pg AS (SELECT DISTINCT ON (model_id, ann_id) * FROM pd_ ORDER BY model_id, ann_id, iou DESC, det_id),
+m AS (SELECT DISTINCT model_id FROM dd),
+rows_ AS (
+  SELECT model_id, truth AS truth_class, pred AS pred_class FROM pg
+  UNION ALL
+  SELECT m.model_id, g.category_id, 0 FROM m CROSS JOIN gt g
+  WHERE NOT EXISTS (SELECT 1 FROM pg WHERE pg.model_id = m.model_id AND pg.ann_id = g.ann_id)
+  UNION ALL
+  SELECT model_id, 0, category_id FROM dd WHERE det_id NOT IN (SELECT det_id FROM pg)
+)
+SELECT model_id, CAST(truth_class AS INTEGER) AS truth_class, CAST(pred_class AS INTEGER) AS pred_class, count(*) AS n
+FROM rows_ GROUP BY ALL
+"""
+)
+
+EXPORT_COCO_RESULTS_SQL = """
+SELECT det_id, model_id, image_id, category_id,
+  [round_even(x1, 3), round_even(y1, 3), round_even(x2 - x1, 3), round_even(y2 - y1, 3)] AS bbox, round_even(score, 5) AS score
+FROM (SELECT DISTINCT ON (det_id) * FROM detections ORDER BY det_id)
+"""
