@@ -365,3 +365,92 @@ def stack_models(spark: SparkSession, root: str, k: int = 5, seed: int = 0) -> D
         )
         parts = pred if parts is None else parts.unionByName(pred)
     return parts
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_EVAL_BASE_SQL = """
+latest AS (SELECT max(round) AS r FROM scores),
+p AS (
+  SELECT DISTINCT ON (sample_id) sample_id, probs FROM scores, latest
+  WHERE round = latest.r AND pass_id = 0 AND probs IS NOT NULL AND len(probs) = 10 AND list_count(probs) = 10 ORDER BY sample_id
+),
+ps AS (
+  SELECT DISTINCT ON (sample_id, pass_id) sample_id, pass_id, probs FROM scores, latest
+  WHERE round = latest.r AND probs IS NOT NULL AND len(probs) = 10 AND list_count(probs) = 10 ORDER BY sample_id, pass_id
+),
+lab0 AS (
+  SELECT DISTINCT ON (sample_id) sample_id, embedding, label_json,
+    CASE WHEN label_json IS NOT NULL AND json_valid(replace(label_json, '''', '"')) THEN replace(label_json, '''', '"') END AS j
+  FROM pool ORDER BY sample_id
+),
+labs AS (
+  SELECT *, CASE WHEN j IS NOT NULL AND json_type(j, '$.annotations') = 'ARRAY'
+    THEN list_transform(json_extract_string(j, '$.annotations[*].category_id'), lambda x: trim(x)) END AS classes
+  FROM lab0
+),
+truth AS (
+  SELECT l.sample_id, CAST(c.category_id - 1 AS INTEGER) AS truth
+  FROM labs l JOIN categories c ON c.name = l.classes[1] AND c.category_id BETWEEN 1 AND 10
+)
+"""
+
+PROBABILITY_LOSS_SQL = (
+    "WITH"
+    + _EVAL_BASE_SQL
+    + """,
+c AS (SELECT ps.pass_id, t.truth, list_transform(ps.probs, lambda x: least(greatest(x, 1e-15), 1 - 1e-15)) AS q FROM ps JOIN truth t USING (sample_id)),
+n AS (SELECT pass_id, q[truth + 1] / list_sum(q) AS pt FROM c)
+SELECT CAST(pass_id AS INTEGER) AS pass_id, count(*) AS n, avg(-ln(pt)) AS log_loss, avg(-0.25 * pow(1 - pt, 1.5) * ln(pt)) AS focal_loss
+FROM n GROUP BY pass_id
+"""
+)
+
+CLASS_COMPACTNESS_SQL = (
+    "WITH"
+    + _EVAL_BASE_SQL
+    + """,
+e AS (SELECT sample_id, classes[1] AS class, CAST(embedding AS DOUBLE[]) AS e FROM labs WHERE classes IS NOT NULL AND len(classes) >= 1),
+x AS (SELECT class, sample_id, k, e[k] AS v FROM e, range(1, 33) t(k)),
+c AS (SELECT class, k, avg(v) AS m FROM x GROUP BY class, k),
+d AS (SELECT x.class, x.sample_id, sqrt(sum(pow(x.v - c.m, 2))) AS dist FROM x JOIN c USING (class, k) GROUP BY x.class, x.sample_id)
+SELECT class, count(*) AS n, avg(dist) AS mean_dist FROM d GROUP BY class
+"""
+)
+
+BLEND_PASSES_SQL = (
+    "WITH"
+    + _EVAL_BASE_SQL
+    + """,
+el AS (SELECT sample_id, pass_id, k, probs[k] AS v FROM ps, range(1, 11) t(k)),
+m AS (SELECT sample_id, list(avg_v ORDER BY k) AS mean_p FROM (SELECT sample_id, k, avg(v) AS avg_v FROM el GROUP BY sample_id, k) GROUP BY sample_id),
+votes AS (SELECT sample_id, list_position(probs, list_max(probs)) - 1 AS v FROM ps),
+vc AS (SELECT sample_id, v, count(*) AS c FROM votes GROUP BY sample_id, v),
+hard AS (SELECT DISTINCT ON (sample_id) sample_id, CAST(v AS INTEGER) AS hard_class FROM vc ORDER BY sample_id, c DESC, v),
+nm AS (SELECT sample_id, CAST(count(*) AS INTEGER) AS n_members FROM ps GROUP BY sample_id)
+SELECT sample_id, n_members, mean_p, CAST(list_position(mean_p, list_max(mean_p)) - 1 AS INTEGER) AS soft_class, hard_class
+FROM m JOIN hard USING (sample_id) JOIN nm USING (sample_id)
+"""
+)
+
+ROC_AUC_OVO_SQL = (
+    "WITH"
+    + _EVAL_BASE_SQL
+    + """,
+r AS (SELECT t.truth, p.probs FROM truth t JOIN p USING (sample_id)),
+cls AS (SELECT DISTINCT truth AS c FROM r),
+pairs AS (SELECT a.c AS a, b.c AS b FROM cls a, cls b WHERE a.c <> b.c),
+pos AS (SELECT pr.a, pr.b, r.probs[pr.a + 1] AS s FROM pairs pr JOIN r ON r.truth = pr.a),
+neg AS (SELECT pr.a, pr.b, r.probs[pr.a + 1] AS s FROM pairs pr JOIN r ON r.truth = pr.b),
+auc AS (
+  SELECT x.a, x.b, avg(CASE WHEN x.s > y.s THEN 1.0 WHEN x.s = y.s THEN 0.5 ELSE 0.0 END) AS auc
+  FROM pos x JOIN neg y ON x.a = y.a AND x.b = y.b GROUP BY x.a, x.b
+),
+n AS (SELECT truth AS c, count(*) AS n FROM r GROUP BY truth),
+pa AS (
+  SELECT f.a AS class_a, f.b AS class_b, na.n AS n_a, nb.n AS n_b, (f.auc + g.auc) / 2 AS pair_auc
+  FROM auc f JOIN auc g ON f.a = g.b AND f.b = g.a JOIN n na ON na.c = f.a JOIN n nb ON nb.c = f.b WHERE f.a < f.b
+)
+SELECT CAST(class_a AS INTEGER) AS class_a, CAST(class_b AS INTEGER) AS class_b, n_a, n_b, pair_auc, avg(pair_auc) OVER () AS macro_auc FROM pa
+"""
+)
