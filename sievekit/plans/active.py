@@ -646,3 +646,36 @@ SELECT coalesce(a.sample_id, b.sample_id) AS sample_id,
   CASE WHEN a.sample_id IS NULL THEN 'added' WHEN b.sample_id IS NULL THEN 'removed' WHEN ca <> cb THEN 'changed' ELSE 'same' END AS change
 FROM a FULL JOIN b USING (sample_id)
 """
+
+DROPOUT_UNCERTAINTY_QUERY_SQL = """
+WITH latest AS (SELECT max(round) AS r FROM scores),
+ps AS (
+  SELECT DISTINCT ON (sample_id, pass_id) sample_id, pass_id, probs FROM scores, latest
+  WHERE round = latest.r AND probs IS NOT NULL AND len(probs) = 10 AND list_count(probs) = 10
+  ORDER BY sample_id, pass_id
+),
+unl AS (SELECT DISTINCT sample_id FROM pool WHERE label_json IS NULL),
+el AS (SELECT sample_id, k, probs[k] AS v FROM ps, range(1, 11) t(k)),
+m AS (SELECT sample_id, k, avg(v) AS mv FROM el GROUP BY sample_id, k),
+h AS (SELECT sample_id, -sum(CASE WHEN mv > 0 THEN mv * ln(mv) ELSE 0 END) AS score FROM m GROUP BY sample_id),
+n AS (SELECT sample_id, CAST(count(*) AS INTEGER) AS n_passes FROM ps GROUP BY sample_id),
+s AS (SELECT sample_id, n_passes, score FROM h JOIN n USING (sample_id) JOIN unl USING (sample_id))
+SELECT sample_id, n_passes, score, CAST(row_number() OVER (ORDER BY score DESC, sample_id) AS INTEGER) AS rank FROM s QUALIFY rank <= 1000
+"""
+
+FLAG_HARD_EXAMPLES_SQL = (
+    "WITH"
+    + _LATEST_PASS0_SQL
+    + """,
+u AS (SELECT DISTINCT ON (sample_id) sample_id, path FROM pool WHERE label_json IS NULL ORDER BY sample_id),
+s AS (
+  SELECT u.sample_id, u.path, CAST(list_position(probs, list_max(probs)) AS INTEGER) AS cid, list_max(probs) AS confidence,
+    -list_sum(list_transform(probs, lambda x: CASE WHEN x > 0 THEN x * ln(x) ELSE 0.0 END)) AS h
+  FROM u JOIN p USING (sample_id)
+),
+r AS (SELECT *, row_number() OVER (ORDER BY h DESC, sample_id) AS rk FROM s)
+SELECT r.sample_id, r.path, '{"annotations": [{"category_id": "' || c.name || '"}]}' AS annotation, r.confidence,
+  CAST(CASE WHEN rk <= 100 THEN 1 ELSE 0 END AS INTEGER) AS is_hard
+FROM r LEFT JOIN categories c ON c.category_id = r.cid
+"""
+)

@@ -847,3 +847,20 @@ UNION ALL
 SELECT 'gap', CAST(k AS INTEGER), 0, CASE WHEN k - 1 = 0 THEN 0 ELSE rem + block * (k - 1) END - 1,
   rem + block * k, rem + block * k + block - 1 FROM b, k WHERE k >= 2
 """
+
+ONE_HOT_ENCODE_SQL = """
+WITH c AS (SELECT marital AS v, CAST(row_number() OVER (ORDER BY marital) - 1 AS INTEGER) AS i FROM (SELECT DISTINCT marital FROM contacts WHERE marital IS NOT NULL))
+SELECT t.contact_id, c.i AS cat_index, 'marital_' || c.i || '_' || regexp_replace(c.v, '[^[:alnum:]]', '_', 'g') AS column_name,
+  CAST(coalesce(t.marital = c.v, false) AS INTEGER) AS indicator
+FROM contacts t, c
+"""
+
+INFER_TASK_SQL = """
+SELECT 'y' AS column_name, count(DISTINCT y) AS n_distinct, CASE WHEN count(DISTINCT y) = 2 THEN 'binary' WHEN count(DISTINCT y) > 1000 THEN 'error' ELSE 'multiclass' END AS task FROM contacts
+UNION ALL
+SELECT 'job', count(DISTINCT job), CASE WHEN count(DISTINCT job) = 2 THEN 'binary' WHEN count(DISTINCT job) > 1000 THEN 'error' ELSE 'multiclass' END FROM contacts
+UNION ALL
+SELECT 'duration', count(DISTINCT duration), CASE WHEN count(DISTINCT duration) = 2 THEN 'binary' ELSE 'regression' END FROM contacts
+UNION ALL
+SELECT 'campaign', count(DISTINCT campaign), CASE WHEN count(DISTINCT campaign) = 2 THEN 'binary' WHEN count(DISTINCT campaign) > 1000 THEN 'regression' ELSE 'multiclass' END FROM contacts
+"""
