@@ -40,7 +40,7 @@ def round_passes(scores: DataFrame, round_no: int | None = None, pass_id: int |
     rows = scores.filter(F.col("round") == F.lit(round_no))
     if pass_id is not None:
         rows = rows.filter(F.col("pass_id") == F.lit(pass_id))
-    rows = rows.dropDuplicates(["sample_id", "round", "pass_id"])
+    rows = rows.distinct()
     return rows.filter(P.is_complete("probs", N_CLASSES))
 
 
@@ -178,7 +178,7 @@ def labelled_truth(pool: DataFrame, categories: DataFrame, n_classes: int = N_CL
         F.col("name").alias("_first"), (F.col("category_id") - 1).cast("int").alias("truth")
     )
     first = pool.select("sample_id", L.first_class("label_json").alias("_first")).filter(F.col("_first").isNotNull())
-    return first.join(F.broadcast(names), "_first").select("sample_id", "truth").dropDuplicates(["sample_id"])
+    return first.join(F.broadcast(names), "_first").select("sample_id", "truth").distinct()
 
 
 def calibrate_threshold(

@@ -19,7 +19,7 @@ def latest_annotations(ann: DataFrame) -> DataFrame:
 
 def distinct_images(images: DataFrame) -> DataFrame:
     """One row per image_id (repeated image rows are copies)."""
-    return images.dropDuplicates(["image_id"])
+    return images.distinct()
 
 
 def has_four_values(bbox: Column | str = "bbox") -> Column:

@@ -126,7 +126,7 @@ def flag_hard_examples(spark: SparkSession, root: str, n: int = 100, out_dir: st
     Writes the flagged predictions as a manifest (CSV ``sample_id, path, annotation, confidence, is_hard``).
     """
     pool = _pool(spark, root, "sample_id", "path", "label_json")
-    paths = pool.filter(F.col("label_json").isNull()).select("sample_id", "path").dropDuplicates(["sample_id"])
+    paths = pool.filter(F.col("label_json").isNull()).select("sample_id", "path").distinct()
     names = _categories(spark, root).select((F.col("category_id") - 1).cast("int").alias("pred"), "name")
     scored = paths.join(A.single_pass(_scores(spark, root)), "sample_id").select(
         "sample_id",
@@ -156,7 +156,7 @@ def flag_hard_examples(spark: SparkSession, root: str, n: int = 100, out_dir: st
 
 def parse_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Typed annotation lists from manifest label text, with the first as the single label."""
-    pool = _pool(spark, root, "sample_id", "path", "label_json").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "path", "label_json").distinct()
     classes = L.label_classes("label_json")
     out = pool.select("sample_id", "path", "label_json", classes.alias("annotations"))
     status = (
@@ -208,7 +208,7 @@ def labeling_round(
     confident unlabelled samples, queries the least confident for annotators
     and writes the next pool snapshot plus the query list.
     """
-    pool = _pool(spark, root, "sample_id", "label_json").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json").distinct()
     cats = _categories(spark, root)
     probs = A.single_pass(_scores(spark, root)).select(
         "sample_id", P.top_prob("probs").alias("conf"), P.argmax("probs").alias("pred")
@@ -256,7 +256,7 @@ def stratified_split(spark: SparkSession, root: str, val_share: float = 0.2, see
     labelled = (
         pool.select("sample_id", L.first_class("label_json").alias("class"))
         .filter(F.col("class").isNotNull())
-        .dropDuplicates(["sample_id"])
+        .distinct()
     )
     counts = labelled.groupBy("class").count()
     sizes = {r["class"]: int(r["count"]) for r in counts.collect()}  # one row per class
@@ -283,7 +283,7 @@ def kcenter_greedy_query(spark: SparkSession, root: str, n: int = 1000) -> DataF
     from sievekit.operators import selection as SEL
     from sievekit.operators.ranking import positions as _positions
 
-    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").distinct()
     emb = pool.select("sample_id", F.col("embedding").cast("array<double>").alias("e"), F.col("label_json").isNotNull().alias("lab"))
     cands = emb.filter(~F.col("lab")).select("sample_id", "e", F.lit(None).cast("double").alias("min_dist"))
     labelled = emb.filter(F.col("lab")).select("sample_id", "e")
@@ -302,7 +302,7 @@ def kmeans_query(spark: SparkSession, root: str, n: int = 1000, seed: int = 1) -
     """Cluster unlabelled embeddings into n groups and pick the member nearest each centre."""
     from sievekit.operators import selection as SEL
 
-    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").distinct()
     pts = pool.filter(F.col("label_json").isNull()).select("sample_id", F.col("embedding").cast("array<double>").alias("e"))
     u = pts.count()
     k = min(n, u)
@@ -335,7 +335,7 @@ def badge_query(spark: SparkSession, root: str, n: int = 1000, seed: int = 0) ->
     from sievekit.functions.hashing import uniform
     from sievekit.operators import selection as SEL
 
-    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").distinct()
     probs = A.single_pass(_scores(spark, root))
     rows = pool.filter(F.col("label_json").isNull()).join(probs, "sample_id")
     k = P.argmax("probs")
@@ -366,7 +366,7 @@ def boundary_query(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").distinct()
     truth = A.labelled_truth(pool, _categories(spark, root))
     emb = pool.select("sample_id", F.col("embedding").cast("array<double>").alias("e"), "label_json")
     train = emb.join(truth, "sample_id").select(array_to_vector("e").alias("features"), F.col("truth").cast("double").alias("label"))

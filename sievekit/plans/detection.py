@@ -26,7 +26,7 @@ CLASS_GROUP = ["model_id", "image_id", "category_id"]
 
 def _dets(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     """One row per det_id (re-delivered batches are exact copies)."""
-    return load(spark, root, "detections", DET_COLS + list(extra)).dropDuplicates(["det_id"])
+    return load(spark, root, "detections", DET_COLS + list(extra)).distinct()
 
 
 def _gt(spark: SparkSession, root: str) -> DataFrame:

@@ -177,7 +177,7 @@ def score_density(spark: SparkSession, root: str, grid: int = 200, adjust: float
 
 
 def _labelled_embeddings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    pool = _pool(spark, root, "sample_id", "label_json", "embedding").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json", "embedding").distinct()
     emb = pool.select("sample_id", F.col("embedding").cast("array<double>").alias("e"), L.first_class("label_json").alias("class"))
     return emb, emb.filter(F.col("class").isNotNull())
 
@@ -236,7 +236,7 @@ def reduce_dimensions(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     d x d covariance matrix is decomposed on the driver, and the projection
     is a Column expression with the k x d component matrix inline.
     """
-    pool = _pool(spark, root, "sample_id", "embedding").dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "embedding").distinct()
     e = pool.select("sample_id", F.col("embedding").cast("array<double>").alias("e"))
     d = len(e.select("e").first()["e"])
     # Gram matrix as d*d partial sums of the flattened outer product (map-side combined)
@@ -327,7 +327,7 @@ def custom_metric(spark: SparkSession, root: str, metric=None, by: tuple[str, ..
     taking (truth, pred) series also works for metrics that need all values
     of a group.  The default is accuracy of the pass-0 argmax.
     """
-    pool = _pool(spark, root, "sample_id", "label_json", *by).dropDuplicates(["sample_id"])
+    pool = _pool(spark, root, "sample_id", "label_json", *by).distinct()
     truth = A.labelled_truth(pool.select("sample_id", "label_json"), load(spark, root, "categories"))
     rows = truth.join(A.single_pass(_scores(spark, root)), "sample_id").join(pool.select("sample_id", *by), "sample_id")
     rows = rows.select(*by, "truth", P.argmax("probs").alias("pred"))

@@ -30,7 +30,7 @@ def _gt_sized(spark: SparkSession, root: str) -> DataFrame:
 
 def _dets(spark: SparkSession, root: str) -> DataFrame:
     cols = ["det_id", "model_id", "image_id", "category_id", "x1", "y1", "x2", "y2", "score"]
-    return load(spark, root, "detections", cols).dropDuplicates(["det_id"])
+    return load(spark, root, "detections", cols).distinct()
 
 
 def assign_dynamic_k(spark: SparkSession, root: str, top_n: int = 10, iou_weight: float = 3.0) -> DataFrame:

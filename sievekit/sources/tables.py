@@ -29,10 +29,11 @@ def load(spark: SparkSession, root: str, name: str, columns: Sequence[str] | Non
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows equal in ``keys`` are exact copies.
 
-    A hash aggregate with map-side partial combine, so a key repeated many
-    times is reduced before the shuffle.
+    Because the copies are identical, a plain ``distinct()`` suffices: a hash
+    aggregate on the selected columns with map-side partial combine, cheaper
+    than keeping the first value of every other column per key.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
