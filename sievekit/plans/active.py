@@ -150,7 +150,7 @@ def flag_hard_examples(spark: SparkSession, root: str, n: int = 100, out_dir: st
     if write:
         target = out_dir or scratch_path(spark, "hard-examples")
         out = cut_lineage(out)
-        out.write.mode("overwrite").option("header", True).csv(target)
+        out.write.mode("errorifexists").option("header", True).csv(target)
     return out
 
 
@@ -234,9 +234,9 @@ def labeling_round(
     out = status.withColumn("theta", F.lit(theta))
     if write:
         target = out_dir or scratch_path(spark, "labeling-round")
-        out.write.mode("overwrite").parquet(f"{target}/pool_snapshot")
+        out.write.mode("errorifexists").parquet(f"{target}/pool_snapshot")
         out = spark.read.parquet(f"{target}/pool_snapshot")
-        out.filter(F.col("status") == "query").select("sample_id").write.mode("overwrite").option("header", True).csv(
+        out.filter(F.col("status") == "query").select("sample_id").write.mode("errorifexists").option("header", True).csv(
             f"{target}/query_list"
         )
     return out

@@ -117,14 +117,14 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, images: DataFrame, categ
     merged = AN.latest_annotations(rows)
     n = 1 if previous is None else int(previous.rsplit("v", 1)[1]) + 1
     target = f"{state_dir}/merged/v{n:06d}"
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("errorifexists").parquet(target)
     merged = spark.read.schema(ANNOTATION_SCHEMA).parquet(target)
     validated = validate_annotations(merged, images, categories)
-    validated.filter(F.col("reason").isNotNull()).select("ann_id", "reason", "updated_at").write.mode("overwrite").parquet(
+    validated.filter(F.col("reason").isNotNull()).select("ann_id", "reason", "updated_at").write.mode("errorifexists").parquet(
         f"{state_dir}/quarantine/v{n:06d}"
     )
     boxes = accepted_boxes(validated)
-    boxes.write.mode("overwrite").partitionBy("split").parquet(f"{state_dir}/boxes/v{n:06d}")
+    boxes.write.mode("errorifexists").partitionBy("split").parquet(f"{state_dir}/boxes/v{n:06d}")
     written = spark.read.parquet(f"{state_dir}/boxes/v{n:06d}")
     return written.select(*boxes.columns)
 
@@ -329,8 +329,8 @@ def catalogue_images(spark: SparkSession, root: str, out_dir: str | None = None,
     if write:
         target = out_dir or scratch_path(spark, "catalogue")
         out = cut_lineage(out)
-        out.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{target}/quarantine")
-        out.filter(F.col("status") == "ok").write.mode("overwrite").parquet(f"{target}/usable")
+        out.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{target}/quarantine")
+        out.filter(F.col("status") == "ok").write.mode("errorifexists").parquet(f"{target}/usable")
     return out
 
 
@@ -376,8 +376,8 @@ def split_dataset(
     if write:
         target = out_dir or scratch_path(spark, "split-dataset")
         full = AN.distinct_images(_images(spark, root))
-        full.drop("split").join(assigned, "image_id").write.mode("overwrite").partitionBy("split").parquet(f"{target}/images")
-        ann.join(assigned, "image_id").write.mode("overwrite").partitionBy("split").parquet(f"{target}/annotations")
+        full.drop("split").join(assigned, "image_id").write.mode("errorifexists").partitionBy("split").parquet(f"{target}/images")
+        ann.join(assigned, "image_id").write.mode("errorifexists").partitionBy("split").parquet(f"{target}/annotations")
     return out
 
 

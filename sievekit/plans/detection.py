@@ -111,7 +111,7 @@ def export_coco_results(spark: SparkSession, root: str, out_dir: str | None = No
     out = d.select("det_id", "model_id", "image_id", "category_id", bbox.alias("bbox"), F.bround("score", 5).alias("score"))
     if write:
         target = out_dir or scratch_path(spark, "coco-results")
-        out.repartition("model_id").write.mode("overwrite").partitionBy("model_id").json(target)
+        out.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").json(target)
     return out
 
 
@@ -215,7 +215,7 @@ def evaluate_detector_voc(spark: SparkSession, root: str, out_dir: str | None =
     res = res.withColumn("map_model", F.avg("ap").over(Window.partitionBy("model_id")))
     if write:
         target = out_dir or scratch_path(spark, "voc-eval")
-        res.write.mode("overwrite").parquet(target)
+        res.write.mode("errorifexists").parquet(target)
         return spark.read.parquet(target)
     return res
 
@@ -426,7 +426,7 @@ def evaluate_detector_map(spark: SparkSession, root: str, out_dir: str | None =
     res, kept = detector_map_table(spark, root)
     if write:
         target = out_dir or scratch_path(spark, "map-eval")
-        res.write.mode("overwrite").parquet(f"{target}/per_class")
+        res.write.mode("errorifexists").parquet(f"{target}/per_class")
         res = spark.read.parquet(f"{target}/per_class")
         bbox = F.array(F.bround("x1", 3), F.bround("y1", 3), F.bround(F.col("x2") - F.col("x1"), 3), F.bround(F.col("y2") - F.col("y1"), 3))
         kept.select("model_id", "image_id", "category_id", bbox.alias("bbox"), F.bround("score", 5).alias("score")).write.mode(
@@ -467,8 +467,8 @@ def auto_annotate_images(
     if write:
         target = out_dir or scratch_path(spark, "auto-annotate")
         out = cut_lineage(out)
-        out.write.mode("overwrite").json(f"{target}/candidates")
-        out.select("image_id").distinct().join(imgs.select("image_id", "file_name"), "image_id").write.mode("overwrite").option(
+        out.write.mode("errorifexists").json(f"{target}/candidates")
+        out.select("image_id").distinct().join(imgs.select("image_id", "file_name"), "image_id").write.mode("errorifexists").option(
             "header", True
         ).csv(f"{target}/review_manifest")
     return out

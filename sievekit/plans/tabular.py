@@ -662,8 +662,8 @@ def clean_table(spark: SparkSession, root: str, out_dir: str | None = None, writ
     model = fit_cleaner(df, "y")
     if write:
         target = out_dir or scratch_path(spark, "clean-table")
-        model.table(spark).write.mode("overwrite").parquet(f"{target}/decisions")
-        model.transform(df).write.mode("overwrite").parquet(f"{target}/cleaned")
+        model.table(spark).write.mode("errorifexists").parquet(f"{target}/decisions")
+        model.transform(df).write.mode("errorifexists").parquet(f"{target}/cleaned")
     return df.agg(F.count(F.lit(1)).alias("_n")).select(
         F.inline(F.array(*[F.struct(F.lit(a).alias("column_name"), F.lit(b).alias("action"), F.lit(c).cast("string").alias("out_type")) for a, b, c in model.decisions]))
     )

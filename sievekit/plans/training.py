@@ -294,5 +294,5 @@ def write_shards(
     shards = max(1, min(max_files, math.ceil(total / max(size_per_file, 128 * mean)))) if st["n"] else 1
     target = out_dir or scratch_path(spark, "shards")
     shaped = pool.repartition(shards, F.xxhash64("sample_id")).withColumn("shard", F.spark_partition_id())
-    shaped.drop("shard").write.mode("overwrite").parquet(target)
+    shaped.drop("shard").write.mode("errorifexists").parquet(target)
     return shaped.groupBy("shard").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(est).alias("est_bytes")).withColumn("n_shards", F.lit(shards))
