@@ -133,3 +133,28 @@ def test_drop_collinear_clusters(spark, sf001):
     got = tabular.drop_collinear(spark, sf001).toPandas()
     assert got.groupby("cluster")["kept"].sum().eq(1).all()
     assert sorted(got["cluster"].unique()) == list(range(got["cluster"].nunique()))
+
+
+def test_scene_threshold_sweep_matches_reference(spark, sf001):
+    f = pd.read_parquet(f"{sf001}/frames.parquet").drop_duplicates(["video_id", "frame_idx"])
+    f = f[f["is_cut"].notna()].sort_values(["video_id", "frame_idx"])
+    rows = []
+    for thr in video.SWEEP_THRESHOLDS:
+        tot = [0, 0, 0]
+        for _, g in f.groupby("video_id"):
+            idx = g["frame_idx"].to_numpy()
+            above = [1 if (s is not None and not pd.isna(s) and s > thr) else 0 for s in g["shot_score"]]
+            sc = [(idx[a], idx[b]) for a, b in _ref_scenes(above)]
+            p = [(sc[k][1] - 0.5, sc[k + 1][0] + 0.5) for k in range(len(sc) - 1)]
+            cuts = [k for k in range(1, len(idx)) if g["is_cut"].iloc[k]]
+            t = [(idx[k - 1] - 0.5, idx[k] + 0.5) for k in cuts]
+            tot = [a + b for a, b in zip(tot, _walk(p, t))]
+        tp, fp, fn = tot
+        pr = tp / (tp + fp) if tp + fp else 0.0
+        rc = tp / (tp + fn) if tp + fn else 0.0
+        rows.append((thr, tp, fp, fn, 2 * pr * rc / (pr + rc) if pr + rc else 0.0))
+    best = max(rows, key=lambda r: (r[4], -r[0]))[0]
+    got = {r["threshold"]: (r["tp"], r["fp"], r["fn"], r["f1"], r["best"]) for r in video.scene_threshold_sweep(spark, sf001).collect()}
+    for thr, tp, fp, fn, f1 in rows:
+        g = got[thr]
+        assert g[:3] == (tp, fp, fn) and abs(g[3] - f1) < 1e-12 and g[4] == (thr == best)
