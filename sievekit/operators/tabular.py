@@ -73,14 +73,25 @@ def distinct_counts(df: DataFrame, names: Sequence[str]) -> dict[str, int]:
 def duplicate_columns(df: DataFrame, names: Sequence[str] | None = None) -> dict[str, str]:
     """Columns equal (null-safe, same type) on every row to an earlier column.
 
-    One aggregate evaluates ``bool_and(a <=> b)`` for every same-typed pair.
+    One pass computes two 64-bit fingerprints per column, the XOR over rows
+    of a hash of (row id, value); only same-typed columns with equal
+    fingerprints are then confirmed exactly with ``bool_and(a <=> b)``.  The
+    work is linear in the number of columns instead of quadratic.
     Returns ``{column: first earlier equal column}``.
     """
     fields = [f for f in df.schema.fields if names is None or f.name in names]
+    if len(fields) < 2:
+        return {}
+    rows = df.select(F.monotonically_increasing_id().alias("_rid"), *[F.col(f.name) for f in fields])
+    aggs = []
+    for i, f in enumerate(fields):
+        aggs.append(F.bit_xor(F.xxhash64(F.lit(1), F.col("_rid"), F.col(f.name))).alias(f"h{i}"))
+        aggs.append(F.bit_xor(F.xxhash64(F.lit(2), F.col("_rid"), F.col(f.name))).alias(f"g{i}"))
+    prints = rows.agg(*aggs).first()
     pairs = []
     for j, b in enumerate(fields):
-        for a in fields[:j]:
-            if a.dataType == b.dataType:
+        for i, a in enumerate(fields[:j]):
+            if a.dataType == b.dataType and prints[f"h{i}"] == prints[f"h{j}"] and prints[f"g{i}"] == prints[f"g{j}"]:
                 pairs.append((a.name, b.name))
     if not pairs:
         return {}

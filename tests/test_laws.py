@@ -141,3 +141,11 @@ def test_dedup_frames_matches_reference(spark, sf001):
         for k, p in _ref_dedup(list(g["green_hist"])).items():
             ref[(vid, int(idx[k]))] = p
     assert got == ref
+
+
+def test_duplicate_columns_fingerprints(spark):
+    from sievekit.operators.tabular import duplicate_columns
+
+    rows = [(1, 1, 1, 1.0, "x"), (None, None, 2, None, None), (3, 3, 3, 3.0, "y"), (4, 4, None, 4.0, "z")]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d double, e string").repartition(3)
+    assert duplicate_columns(df) == {"b": "a"}
