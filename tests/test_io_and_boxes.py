@@ -64,3 +64,22 @@ def test_box_conversions_round_trip(spark):
     assert (grown["x1"], grown["y1"], grown["x2"], grown["y2"]) == (-5.0, 0.0, 15.0, 20.0)
     flip = warp_boxes(spark.createDataFrame([(1.0, 2.0, 3.0, 4.0)], "x1 double, y1 double, x2 double, y2 double"), [[-1, 0, 10], [0, 1, 0]]).first()
     assert (flip["x1"], flip["y1"], flip["x2"], flip["y2"]) == (7.0, 2.0, 9.0, 4.0)
+
+
+def test_frame_windows_pad_and_cover(spark):
+    from sievekit.operators.scenes import frame_windows
+
+    rows = [(1, i) for i in range(0, 130)] + [(2, i) for i in range(0, 7)]
+    wins = {(r["video_id"], r["window"]): r["frames"] for r in frame_windows(spark.createDataFrame(rows, "video_id long, frame_idx long"), 100, 50, 25).collect()}
+    padded = [0] * 25 + list(range(130)) + [129] * 25
+    assert wins[(1, 0)] == padded[0:100] and wins[(1, 1)] == padded[50:150] and wins[(1, 2)] == [padded[min(i, 179)] for i in range(100, 200)][:100]
+    assert all(len(v) == 100 for v in wins.values())
+    assert wins[(2, 0)] == [0] * 25 + list(range(7)) + [6] * 68
+
+
+def test_extract_fragments(spark):
+    from sievekit.plans.text import extract_fragments
+
+    df = spark.createDataFrame([(1, "ab_cdefg__hijklm_no"), (2, None)], "id long, text string")
+    got = [(r["id"], r["fragment_no"], r["fragment"]) for r in extract_fragments(df).collect()]
+    assert got == [(1, 0, "cdefg"), (1, 1, "hijklm")]
