@@ -83,3 +83,44 @@ def test_extract_fragments(spark):
     df = spark.createDataFrame([(1, "ab_cdefg__hijklm_no"), (2, None)], "id long, text string")
     got = [(r["id"], r["fragment_no"], r["fragment"]) for r in extract_fragments(df).collect()]
     assert got == [(1, 0, "cdefg"), (1, 1, "hijklm")]
+
+
+def test_regression_report(spark):
+    import numpy as np
+
+    from sievekit.operators.misc import regression_report
+
+    y = np.array([1.0, 2.0, 3.0, 4.0])
+    p = np.array([1.5, 1.5, 3.5, 3.0])
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(y, p)], "y double, p double")
+    r = regression_report(df, "y", "p").first()
+    mse = float(np.mean((p - y) ** 2))
+    assert abs(r["mse"] - mse) < 1e-12 and abs(r["rmse"] - mse**0.5) < 1e-12
+    assert abs(r["mae"] - float(np.mean(np.abs(p - y)))) < 1e-12
+    assert abs(r["msle"] - float(np.mean((np.log1p(p) - np.log1p(y)) ** 2))) < 1e-12
+    assert abs(r["r2"] - (1 - mse / float(np.var(y)))) < 1e-12
+
+
+def test_scan_media(spark):
+    from sievekit.operators.misc import scan_media
+
+    root = tempfile.mkdtemp(prefix="sievekit-media-")
+    for sub, name, data in (("cat", "a.jpg", b"x"), ("dog", "b.png", b"yy"), ("dog", "empty.jpg", b""), ("dog", "note.txt", b"z")):
+        os.makedirs(os.path.join(root, sub), exist_ok=True)
+        with open(os.path.join(root, sub, name), "wb") as fh:
+            fh.write(data)
+    got = sorted((r["path"].rsplit("/", 1)[1], r["label"]) for r in scan_media(spark, root, ("jpg", "png"), True).collect())
+    assert got == [("a.jpg", "cat"), ("b.png", "dog")]
+
+
+def test_column_function_concat_and_selectors(spark):
+    from sievekit.operators.misc import ColumnFunction, concat_datasets, select_columns
+
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", 2.0)], "id long, s string, v double")
+    stage = ColumnFunction(lambda c: c * 10, "id", "id10")
+    assert [r["id10"] for r in stage.transform(df).collect()] == [10, 20]
+    both = concat_datasets(df, df.select("id"))
+    assert both.count() == 4 and both.filter("s IS NULL").count() == 2
+    assert select_columns(df, "numeric") == ["id", "v"]
+    assert select_columns(df, "numeric", max_distinct=1) == ["v"]
+    assert select_columns(df, pattern="^s$") == ["s"]
