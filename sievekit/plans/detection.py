@@ -191,6 +191,19 @@ def pr_curve(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def voc07_ap(points: DataFrame, keys: list[str]) -> DataFrame:
+    """11-point AP per ``keys``: the mean over recall levels 0, 0.1, ..., 1 of the best precision at that recall or higher.
+
+    ``points`` has ``keys, recall, precision``; only rows reaching each level
+    contribute, so each key's work is one grouped aggregate.
+    """
+    levels = [round(0.1 * i, 1) for i in range(11)]
+    best = points.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("recall") >= F.lit(t), F.col("precision"))).alias(f"p{i}") for i, t in enumerate(levels)]
+    )
+    return best.select(*keys, (sum(F.coalesce(F.col(f"p{i}"), F.lit(0.0)) for i in range(11)) / 11.0).alias("ap11"))
+
+
 def evaluate_detector_voc(spark: SparkSession, root: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
     """VOC average precision per model and class at IoU 0.5 (+1 pixel areas, difficult boxes ignored)."""
     gt = _gt(spark, root)

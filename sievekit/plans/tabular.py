@@ -864,3 +864,21 @@ SELECT 'duration', count(DISTINCT duration), CASE WHEN count(DISTINCT duration)
 UNION ALL
 SELECT 'campaign', count(DISTINCT campaign), CASE WHEN count(DISTINCT campaign) = 2 THEN 'binary' WHEN count(DISTINCT campaign) > 1000 THEN 'regression' ELSE 'multiclass' END FROM contacts
 """
+
+
+def profile_regression_target(df: DataFrame, label: str, bins: int = 10) -> DataFrame:
+    """Profile of a numeric label: missing and distinct counts, min, max, mean, sample std and
+    ``bins`` equal-width right-closed bins (the first also holds the minimum) with their counts."""
+    st = df.agg(
+        F.count_if(F.col(label).isNull()).alias("n_missing"), F.count_distinct(label).alias("n_distinct"),
+        F.min(label).alias("lo"), F.max(label).alias("hi"), F.avg(label).alias("mean"), F.stddev_samp(label).alias("std"),
+    ).first()
+    lo, hi = float(st["lo"]), float(st["hi"])
+    width = (hi - lo) / bins if hi > lo else 1.0
+    b = F.when(F.col(label) <= F.lit(lo), 0).otherwise(F.least(F.ceil((F.col(label) - F.lit(lo)) / F.lit(width)) - 1, F.lit(bins - 1)))
+    counts = df.filter(F.col(label).isNotNull()).groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(
+        "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("left"), (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("right"), "count",
+        F.lit(st["n_missing"]).cast("long").alias("n_missing"), F.lit(st["n_distinct"]).cast("long").alias("n_distinct"),
+        F.lit(lo).alias("min"), F.lit(hi).alias("max"), F.lit(st["mean"]).alias("mean"), F.lit(st["std"]).alias("std"),
+    )

@@ -111,3 +111,23 @@ def conform(df: DataFrame, schema: T.StructType, drop_extra: bool = False) -> Da
         cols.append(c.alias(f.name))
     extra = [] if drop_extra else [F.col(n) for n in df.columns if n not in {f.name for f in schema.fields}]
     return df.select(*cols, *extra)
+
+
+REGION_SCHEMA = T.StructType([T.StructField("all_points_x", T.ArrayType(T.DoubleType())), T.StructField("all_points_y", T.ArrayType(T.DoubleType()))])
+
+
+def read_polygon_csv(spark: SparkSession, path: str, images: DataFrame | None = None) -> DataFrame:
+    """Polygon-region annotations (CSV ``filename, region_shape_attributes`` as JSON point lists) as enclosing boxes.
+
+    With ``images`` (``file_name`` column) only regions of registered images are kept.
+    """
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    shape = F.from_json(F.col("region_shape_attributes"), REGION_SCHEMA)
+    boxes = df.select(
+        F.col("filename").alias("file_name"),
+        F.array_min(shape["all_points_x"]).alias("x1"), F.array_min(shape["all_points_y"]).alias("y1"),
+        F.array_max(shape["all_points_x"]).alias("x2"), F.array_max(shape["all_points_y"]).alias("y2"),
+    ).filter(F.col("x1").isNotNull() & F.col("y1").isNotNull())
+    if images is not None:
+        boxes = boxes.join(images.select("file_name").distinct(), "file_name", "left_semi")
+    return boxes

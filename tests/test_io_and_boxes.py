@@ -124,3 +124,34 @@ def test_column_function_concat_and_selectors(spark):
     assert select_columns(df, "numeric") == ["id", "v"]
     assert select_columns(df, "numeric", max_distinct=1) == ["v"]
     assert select_columns(df, pattern="^s$") == ["s"]
+
+
+def test_voc07_ap_eleven_points(spark):
+    from sievekit.plans.detection import voc07_ap
+
+    rec = [0.1, 0.2, 0.2, 0.5, 0.55]
+    prec = [1.0, 1.0, 0.66, 0.8, 0.6]
+    df = spark.createDataFrame([("m", r, p) for r, p in zip(rec, prec)], "k string, recall double, precision double")
+    ref = sum(max([p for r, p in zip(rec, prec) if r >= t] or [0.0]) for t in [i / 10 for i in range(11)]) / 11
+    assert abs(voc07_ap(df, ["k"]).first()["ap11"] - ref) < 1e-12
+
+
+def test_profile_regression_target(spark):
+    from sievekit.plans.tabular import profile_regression_target
+
+    df = spark.createDataFrame([(float(v),) for v in [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10]] + [(None,)], "y double")
+    got = {r["bin"]: r["count"] for r in profile_regression_target(df, "y").collect()}
+    assert sum(got.values()) == 11 and got[0] == 2 and got[9] == 1
+    assert profile_regression_target(df, "y").first()["n_missing"] == 1
+
+
+def test_read_polygon_csv(spark):
+    path = _fresh("regions.csv")
+    # made-up region rows for the test; the second image is not registered
+    with open(path, "w") as fh:
+        fh.write('filename,region_shape_attributes\n')
+        fh.write('a.jpg,"{""name"":""polygon"",""all_points_x"":[1,5,3],""all_points_y"":[2,8,4]}"\n')
+        fh.write('b.jpg,"{""name"":""polygon"",""all_points_x"":[0,1],""all_points_y"":[0,1]}"\n')
+    images = spark.createDataFrame([("a.jpg",)], "file_name string")
+    got = [tuple(r) for r in io.read_polygon_csv(spark, path, images).collect()]
+    assert got == [("a.jpg", 1.0, 2.0, 5.0, 8.0)]
