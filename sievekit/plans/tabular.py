@@ -882,3 +882,32 @@ def profile_regression_target(df: DataFrame, label: str, bins: int = 10) -> Data
         F.lit(st["n_missing"]).cast("long").alias("n_missing"), F.lit(st["n_distinct"]).cast("long").alias("n_distinct"),
         F.lit(lo).alias("min"), F.lit(hi).alias("max"), F.lit(st["mean"]).alias("mean"), F.lit(st["std"]).alias("std"),
     )
+
+# Spark type names of the contacts columns, used by the reference SQL below
+_CONTACT_TYPES = [
+    ("contact_id", "bigint"), ("age", "bigint"), ("job", "string"), ("marital", "string"), ("education", "string"),
+    ("balance", "string"), ("housing", "string"), ("loan", "string"), ("contact", "string"), ("day", "int"),
+    ("month", "string"), ("duration", "double"), ("campaign", "int"), ("pdays", "int"), ("previous", "int"),
+    ("poutcome", "string"), ("called_at", "timestamp"), ("branch_code", "string"), ("notes", "string"),
+    ("job_copy", "string"), ("lat", "double"), ("lon", "double"), ("tags", "string"), ("y", "string"),
+]
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS n_rows, count(*) - count({c}) AS n_missing, "
+    f"(count(*) - count({c})) / count(*) AS missing_ratio FROM contacts"
+    for c, t in _CONTACT_TYPES
+)
+
+DOWNCAST_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value, "
+    + (
+        f"CASE WHEN min({c}) IS NULL THEN '{t}' WHEN min({c}) > -128 AND max({c}) < 127 THEN 'tinyint' "
+        f"WHEN min({c}) > -32768 AND max({c}) < 32767 THEN 'smallint' "
+        f"WHEN min({c}) > -2147483648 AND max({c}) < 2147483647 THEN 'int' ELSE 'bigint' END"
+        if t in ("bigint", "int")
+        else f"CASE WHEN min({c}) IS NULL THEN '{t}' WHEN min({c}) > -3.4028235e38 AND max({c}) < 3.4028235e38 THEN 'float' ELSE 'double' END"
+    )
+    + " AS new_type FROM contacts"
+    for c, t in _CONTACT_TYPES
+    if t in ("bigint", "int", "double")
+)
