@@ -911,3 +911,21 @@ DOWNCAST_NUMERIC_SQL = "\nUNION ALL\n".join(
     for c, t in _CONTACT_TYPES
     if t in ("bigint", "int", "double")
 )
+
+DROP_DUPLICATE_COLUMNS_SQL = (
+    "WITH eq AS (SELECT "
+    + ", ".join(
+        f"bool_and({a} IS NOT DISTINCT FROM {b}) AS \"{a}__{b}\""
+        for j, (b, tb) in enumerate(_CONTACT_TYPES)
+        for a, ta in _CONTACT_TYPES[:j]
+        if ta == tb
+    )
+    + " FROM contacts),\npairs AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{b}' AS column_name, '{a}' AS same_as, {j * 100 + i} AS ord FROM eq WHERE \"{a}__{b}\""
+        for j, (b, tb) in enumerate(_CONTACT_TYPES)
+        for i, (a, ta) in enumerate(_CONTACT_TYPES[:j])
+        if ta == tb
+    )
+    + "\n)\nSELECT DISTINCT ON (column_name) column_name, same_as FROM pairs ORDER BY column_name, ord"
+)
