@@ -158,3 +158,59 @@ def test_scene_threshold_sweep_matches_reference(spark, sf001):
     for thr, tp, fp, fn, f1 in rows:
         g = got[thr]
         assert g[:3] == (tp, fp, fn) and abs(g[3] - f1) < 1e-12 and g[4] == (thr == best)
+
+
+def test_rank_scale_matches_reference(spark, sf001):
+    from statistics import NormalDist
+
+    c = pd.read_parquet(f"{sf001}/contacts.parquet")[["contact_id", "balance"]]
+
+    def num(s):
+        try:
+            v = float(s.strip())
+        except (AttributeError, ValueError):
+            return None
+        return v if math.isfinite(v) else None
+
+    c["b"] = c["balance"].map(num)
+    valid = c[c["b"].notna()].sort_values(["b", "contact_id"]).reset_index(drop=True)
+    n = len(valid)
+    nd = NormalDist()
+    ref = {int(r.contact_id): nd.inv_cdf((j * 1.998 / (n - 1) - 0.999 + 1) / 2) / math.sqrt(2) for j, r in valid.iterrows()}
+    got = {r["contact_id"]: r["balance_gauss"] for r in tabular.rank_scale(spark, sf001).collect()}
+    assert {k for k, v in got.items() if v is not None} == set(ref)
+    assert all(abs(got[k] - v) < 1e-9 for k, v in ref.items())
+
+
+def _geohash(lat, lon, precision=12):
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    la, lo = [-90.0, 90.0], [-180.0, 180.0]
+    bits, out, even = [], [], True
+    while len(out) < precision:
+        rng, v = (lo, lon) if even else (la, lat)
+        mid = (rng[0] + rng[1]) / 2
+        if v > mid:
+            bits.append(1)
+            rng[0] = mid
+        else:
+            bits.append(0)
+            rng[1] = mid
+        even = not even
+        if len(bits) == 5:
+            out.append(alphabet[int("".join(map(str, bits)), 2)])
+            bits = []
+    return "".join(out)
+
+
+def test_geo_features_match_reference(spark, sf001):
+    c = pd.read_parquet(f"{sf001}/contacts.parquet")[["contact_id", "lat", "lon"]]
+    got = {r["contact_id"]: (r["dist_km"], r["geohash"]) for r in tabular.geo_features(spark, sf001).collect()}
+    for r in c.itertuples():
+        ok = r.lat is not None and r.lon is not None and -90 <= r.lat <= 90 and -180 <= r.lon <= 180
+        d, g = got[r.contact_id]
+        if not ok:
+            assert d is None and g is None
+            continue
+        p, q = math.radians(r.lat), math.radians(r.lon)
+        ref_d = 2 * 6371.0 * math.asin(math.sqrt(math.sin(p / 2) ** 2 + math.cos(p) * math.sin(q / 2) ** 2))
+        assert abs(d - ref_d) < 1e-9 and g == _geohash(r.lat, r.lon)
