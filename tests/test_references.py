@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from sievekit.operators import active as A
 from sievekit.plans import evaluation, series, tabular, video
@@ -214,3 +215,37 @@ def test_geo_features_match_reference(spark, sf001):
         p, q = math.radians(r.lat), math.radians(r.lon)
         ref_d = 2 * 6371.0 * math.asin(math.sqrt(math.sin(p / 2) ** 2 + math.cos(p) * math.sin(q / 2) ** 2))
         assert abs(d - ref_d) < 1e-9 and g == _geohash(r.lat, r.lon)
+
+
+def test_encode_sequences_matches_reference(spark, sf0001):
+    from sievekit.plans import text
+
+    alphabet = "abcdefghijklmnopqrstuvwxyz "
+    parts = pd.read_parquet(f"{sf0001}/part.parquet")[["p_partkey", "p_name"]].head(40)
+    got = {r["p_partkey"]: r["onehot"] for r in text.encode_sequences(spark, sf0001).filter(
+        F.col("p_partkey").isin([int(k) for k in parts["p_partkey"]])).collect()}
+    for r in parts.itertuples():
+        s = (r.p_name or "").lower()[:632]
+        ref = [[1 if k < len(s) and s[k] == a else 0 for a in alphabet] for k in range(632)]
+        assert got[r.p_partkey] == ref
+
+
+def test_build_prompts_matches_reference(spark, sf001):
+    import json
+
+    from sievekit.plans import text
+
+    caps = pd.read_parquet(f"{sf001}/captions.parquet")[["cut_id", "caption"]]
+    ref = {}
+    for r in caps.itertuples():
+        try:
+            obj = json.loads(r.caption) if r.caption is not None else None
+        except json.JSONDecodeError:
+            obj = None
+        if isinstance(obj, dict) and all(isinstance(obj.get(k), str) for k in ("frame1", "frame2", "frame3")):
+            ref[r.cut_id] = text.DEFAULT_TEMPLATE.format(**{k: obj[k] for k in ("frame1", "frame2", "frame3")})
+    got = {r["cut_id"]: r["messages"] for r in text.build_prompts(spark, sf001).collect()}
+    assert set(got) == set(ref)
+    for k, msgs in got.items():
+        assert [m["role"] for m in msgs] == ["system", "user"] and msgs[0]["content"] == text.SYSTEM_PROMPT
+        assert msgs[1]["content"] == ref[k]
