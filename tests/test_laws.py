@@ -149,3 +149,42 @@ def test_duplicate_columns_fingerprints(spark):
     rows = [(1, 1, 1, 1.0, "x"), (None, None, 2, None, None), (3, 3, 3, 3.0, "y"), (4, 4, None, 4.0, "z")]
     df = spark.createDataFrame(rows, "a int, b int, c int, d double, e string").repartition(3)
     assert duplicate_columns(df) == {"b": "a"}
+
+
+def test_ingest_replay_and_old_revisions(spark, sf0001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from sievekit.plans.annotations import ANNOTATION_SCHEMA, ingest_batch
+    from sievekit.sources.tables import load
+
+    state = tempfile.mkdtemp(prefix="sievekit-ingest-") + "/state"
+    batch = spark.read.schema(ANNOTATION_SCHEMA).parquet(f"{sf0001}/annotations.parquet")
+    images = load(spark, sf0001, "images", ["image_id", "width", "height", "split"])
+    cats = load(spark, sf0001, "categories")
+    first = sorted(tuple(r) for r in ingest_batch(spark, batch, images, cats, state).collect())
+    again = sorted(tuple(r) for r in ingest_batch(spark, batch, images, cats, state).collect())
+    assert first == again
+    # an older copy of every row, one day earlier with a moved box, must not replace the newer one
+    older = batch.withColumn("updated_at", F.col("updated_at") - F.expr("INTERVAL 1 DAY")).withColumn(
+        "bbox", F.transform("bbox", lambda v: v + 1)
+    )
+    after = sorted(tuple(r) for r in ingest_batch(spark, older, images, cats, state).collect())
+    assert after == first
+
+
+def test_recaption_resume_generates_once(spark, sf001):
+    import tempfile
+
+    from sievekit.plans import text
+
+    def generator(messages):
+        return ["caption %d" % i for i in range(len(messages))]
+
+    out = tempfile.mkdtemp(prefix="sievekit-recap-") + "/job"
+    first = {r["cut_id"]: (r["status"], r["recaption"]) for r in text.recaption_job(spark, sf001, generate=generator, out_dir=out).collect()}
+    second = {r["cut_id"]: (r["status"], r["recaption"]) for r in text.recaption_job(spark, sf001, generate=generator, out_dir=out).collect()}
+    assert first == second
+    generated = [k for k, v in first.items() if v[0] == "generated"]
+    assert all(first[k][1] is not None for k in generated)
