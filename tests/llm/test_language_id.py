@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from sievekit.llm import language_id as lid
 
-ROWS = [(k, text, lang) for k, (text, lang) in enumerate([("the cat sat on the mat with the other cats", "en"), ("le chat est sur la table avec les autres chats", "fr")] * 60)]
+WORDS = {"en": "the cat sat on the mat with the other cats and this is that".split(), "fr": "le chat est sur la table avec les autres chats et ceci une".split()}
+draw = random.Random(1)
+ROWS = [(k, " ".join(draw.choices(WORDS[lang], k=12)), lang) for k, lang in enumerate(["en", "fr"] * 80)]
 
 
 def test_probabilities_sum_to_one_and_follow_the_formula():
