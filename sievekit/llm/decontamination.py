@@ -22,15 +22,16 @@ from sievekit.session import cut_lineage, ship_package
 from sievekit.sources.tables import load
 
 WORD = re.compile(r"\w+")
-#: Words of a passage for document frequencies and for the decomposition.
+#: Words of a passage; passages overlap by half.
 PASSAGE = 64
 #: Dimensions of the latent space.
-RANK = 128
+RANK = 256
 #: Passages that the decomposition is fitted on, about; all passages are searched.
 FITTED_PASSAGES = 20_000
 #: Items that a worker holds at a time; a larger benchmark is searched in blocks.
-BLOCK_ITEMS = 20_000
-MIN_COSINE = 0.4
+BLOCK_ITEMS = 5_000
+#: Share of an item's direction in latent space that a passage must hold to be compared with it.
+MIN_OVERLAP = 0.45
 #: Share of an item's words, in order, that make a copy, and a paraphrase if the answer is there too.
 COPY, PARAPHRASE = 0.8, 0.6
 #: Share of an item's distinct words, the rarest, that count as its answer where the table has none.
@@ -71,62 +72,48 @@ class LatentIndex:
         return np.array([known(w, 0) for w in words], self.kind)
 
     def weigh(self, frequencies: np.ndarray, passages: int) -> None:
-        """Set the inverse document frequencies from counts of passages."""
-        self.weights = np.log((passages + 1) / (frequencies + 1)).astype(np.float32) + np.float32(0.01)
+        """Set the words' weights, squared inverse document frequencies, from counts of passages."""
+        self.weights = (np.log((passages + 1) / (frequencies + 1)) + 0.01).astype(np.float32) ** 2
         self.weights[0] = 0
         for k, (item, answer) in enumerate(zip(self.items, self.answers)):
             if not len(answer):
                 words = np.unique(item)
                 self.answers[k] = words[np.argsort(-self.weights[words], kind="stable")[: max(1, round(ANSWER_SHARE * len(words)))]]
 
-    def project(self, basis: np.ndarray) -> None:
-        """Place all items by the right singular vectors in ``basis``."""
-        self.terms = self.weights[:, None] * basis.astype(np.float32)
-        vectors = np.stack([self.terms[item].sum(0) for item in self.items])
-        self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        mass = np.array([(self.weights[item] ** 2).sum() for item in self.items])
-        sizes = np.array([1 << max(3, (len(item) - 1).bit_length()) for item in self.items])
-        self.classes = [(int(s), np.flatnonzero(sizes == s), PARAPHRASE * mass[sizes == s].min()) for s in np.unique(sizes)]
+    def project(self, basis: np.ndarray, strengths: np.ndarray) -> None:
+        """Place all items by the right singular vectors, each scaled down by its strength.
 
-    def leaks(self, words: np.ndarray) -> list[tuple[int, float, float]]:
-        """Items that an encoded text holds: item id, share of its words found in order, and cosine.
-
-        Windows as long as the items, a quarter apart, are candidates if they have
-        enough of the items' weight to hold one and point in an item's direction.
+        The scaling keeps directions that most passages share from hiding the few
+        words that set an item apart.  Long items count as several parts.
         """
-        found = []
-        mass = np.concatenate([[0], np.cumsum(self.weights[words].astype(float) ** 2)])
-        for size, members, least in self.classes:
-            starts = np.arange(0, max(1, len(words) - size // 2), size // 4)
-            ends = np.minimum(starts + size, len(words))
-            heavy = mass[ends] - mass[starts] >= 0.5 * least
-            if not heavy.any():
-                continue
-            starts, ends = starts[heavy], ends[heavy]
-            windows = np.stack([self.terms[words[i:j]].sum(0) for i, j in zip(starts.tolist(), ends.tolist())])
-            cosine = windows @ self.vectors[members].T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            near = cosine >= MIN_COSINE
-            for m in np.flatnonzero(near.any(0)).tolist():
-                best = (0.0, 0.0)
-                for k in sorted(np.flatnonzero(near[:, m]).tolist(), key=lambda k: -cosine[k, m]):
-                    passage = words[max(0, int(starts[k]) - size // 2) : int(ends[k]) + size // 2]
-                    item, answer = self.items[members[m]], self.answers[members[m]]
-                    share = common_in_order(item, passage) / len(item)
-                    if share >= COPY or share >= PARAPHRASE and np.isin(answer, passage).all():
-                        best = max(best, (share, float(cosine[k, m])))
-                        if share == 1:
-                            break
-                if best[0]:
-                    found.append((self.ids[members[m]], *best))
-        return found
-
-
-def _passages(words: np.ndarray) -> list[np.ndarray]:
-    return [words[i : i + PASSAGE] for i in range(0, len(words), PASSAGE)]
-
-
-def _decompose(sample: DataFrame, index: LatentIndex, rank: int, seed: int = 11) -> np.ndarray:
-    """Right singular vectors of the weighted passages, by randomised subspace iteration.
+        self.terms = (self.weights[:, None] * basis / strengths).astype(np.float32)
+        parts = [(k, p) for k, item in enumerate(self.items) for p in np.array_split(item, -(-len(item) // PASSAGE))]
+        vectors = np.stack([self.terms[p].sum(0) for _, p in parts])
+        self.owner = np.array([k for k, _ in parts])
+        self.vectors = (vectors / np.maximum((vectors**2).sum(1, keepdims=True), 1e-12)).T.copy()
+
+    def leaks(self, words: np.ndarray) -> list[tuple[int, float, float]]:
+        """Items that an encoded text holds: item id, share of its words found in order, and overlap."""
+        if not words.any():
+            return []
+        half = PASSAGE // 2
+        passages = np.add.reduceat(self.terms[words], np.arange(0, len(words), half), axis=0)
+        passages[:-1] += passages[1:].copy()
+        overlap = passages @ self.vectors
+        found: dict[int, tuple[float, float]] = {}
+        for at, part in zip(*np.nonzero(overlap >= MIN_OVERLAP)):
+            k = int(self.owner[part])
+            item, answer = self.items[k], self.answers[k]
+            margin = half if len(item) <= PASSAGE else len(item)
+            passage = words[max(0, at * half - margin) : at * half + PASSAGE + margin]
+            share = common_in_order(item, passage) / len(item)
+            if share >= COPY or share >= PARAPHRASE and np.isin(answer, passage).all():
+                found[k] = max(found.get(k, (0.0, 0.0)), (share, float(overlap[at, part])))
+        return [(self.ids[k], *best) for k, best in found.items()]
+
+
+def _decompose(sample: DataFrame, index: LatentIndex, rank: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Right singular vectors and (damped) singular values of the weighted passages, by randomised subspace iteration.
 
     Every step multiplies the passages where they are and brings back one matrix of
     words by dimensions from each of a few tasks.
@@ -155,8 +142,9 @@ def _decompose(sample: DataFrame, index: LatentIndex, rank: int, seed: int = 11)
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, rank)))[0]
     for _ in range(2):
         basis = np.linalg.qr(multiply(basis))[0]
-    _, turn = np.linalg.eigh(basis.T @ multiply(basis))
-    return basis @ turn[:, ::-1]
+    squares, turn = np.linalg.eigh(basis.T @ multiply(basis))
+    real = squares > 1e-6 * squares[-1]
+    return basis @ turn[:, real], np.sqrt(squares[real] + squares[real].mean())
 
 
 def _search_block(docs: DataFrame, items: list[tuple[int, list[str], list[str]]], rank: int) -> DataFrame:
@@ -194,16 +182,16 @@ def _search_block(docs: DataFrame, items: list[tuple[int, list[str], list[str]]]
     drawn = cut.where(uniform(3, "text_key", "k") < FITTED_PASSAGES / max(passages, 1)).select(F.expr(f"substring(words, k * {width} + 1, {width})").alias("words"))
     given = spark.createDataFrame([(i.tobytes(),) for i in index.items], "words binary")
     sample = cut_lineage(drawn.union(given).repartition(8))
-    index.project(_decompose(sample, index, rank))
+    index.project(*_decompose(sample, index, rank))
     ready = spark.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(d, key, *leak) for d, key, x in zip(*(c.to_pylist() for c in batch.columns)) for leak in ready.value.leaks(np.frombuffer(x, kind))]
             if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))], ["doc_id", "text_key", "item_id", "similarity", "cosine"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))], ["doc_id", "text_key", "item_id", "similarity", "overlap"])
 
-    return encoded.mapInArrow(search, "doc_id long, text_key long, item_id long, similarity double, cosine double")
+    return encoded.mapInArrow(search, "doc_id long, text_key long, item_id long, similarity double, overlap double")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataFrame:
@@ -212,7 +200,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
     ``benchmark`` has ``item_id``, ``text`` and, if it likes, ``answer``.  Returns
     ``doc_id``, ``text_key`` (a hash of the text, for rows that share an id),
     ``item_id``, ``similarity`` (the share of the item's words found in order) and
-    ``cosine``.  Null texts and items without words match nothing; repeated rows
+    ``overlap`` (in latent space).  Null texts and items without words match nothing; repeated rows
     are each reported; without documents or items the result is empty.
     """
     spark = docs.sparkSession
@@ -220,7 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("text"), answer.alias("answer")).distinct()
     blocks = -(-items.count() // BLOCK_ITEMS)
-    found = spark.createDataFrame([], "doc_id long, text_key long, item_id long, similarity double, cosine double")
+    found = spark.createDataFrame([], "doc_id long, text_key long, item_id long, similarity double, overlap double")
     for k in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         block = [(r.item_id, words, words_of(r.answer)) for r in own if (words := words_of(r.text))]

@@ -45,11 +45,12 @@ def test_paraphrases_need_the_answer(spark):
     light = [w if k % 8 else f"new{k}" for k, w in enumerate(item)]
     texts = [[*filler(200), *changed, *filler(90)], [*filler(200), *changed, "forty", "two"], [*filler(10), *light], filler(300), item[:9]]
     docs = [(k, " ".join(t), "clash") for k, t in enumerate(texts)] + [(9, None, None), (None, " ".join(item), ""), (9, "", "")]
+    docs += [(100 + k, " ".join([*filler(50), *draw.sample(item, 4)]), None) for k in range(300)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, " ".join(item), "forty two"), (2, None, None), (3, "", "x")], "item_id long, text string, answer string")
     assert sorted((str(r.doc_id), r.item_id) for r in dc.find_leaks(docs, benchmark).collect()) == [("1", 1), ("2", 1), ("None", 1)]
     clean = dc.drop_leaks(docs, benchmark)
     assert clean.columns == docs.columns
-    assert sorted(r.doc_id for r in clean.collect()) == [0, 3, 4, 9, 9]
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 3, 4, 9, 9, *range(100, 400)]
     assert dc.find_leaks(docs.where("false"), benchmark).collect() == []
     assert dc.find_leaks(docs, benchmark.where("false")).collect() == []
