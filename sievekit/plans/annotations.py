@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,7 @@ def accepted_boxes(validated: DataFrame) -> DataFrame:
         F.col("cy2").alias("y2"),
         F.coalesce(F.col("difficult") == 1, F.lit(False)).alias("difficult"),
         F.coalesce(F.col("iscrowd") == 1, F.lit(False)).alias("iscrowd"),
-        "split",
+        F.coalesce("split", F.lit("unassigned")).alias("split"),
         "updated_at",
     )
 
@@ -96,18 +97,18 @@ def _latest_committed(fs_root: str, spark: SparkSession) -> str | None:
     versions = []
     for st in fs.listStatus(jvm_path):
         name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(int(name[1:]))
-    return f"{fs_root}/v{max(versions):06d}" if versions else None
+        if name.startswith("v") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            versions.append(name)
+    return f"{fs_root}/{max(versions)}" if versions else None
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, images: DataFrame, categories: DataFrame, state_dir: str) -> DataFrame:
     """Upsert one batch of annotation rows into the merged state and return accepted boxes.
 
-    State versions are immutable folders ``v000001, v000002 ...``; a version
-    counts only once its ``_SUCCESS`` marker exists, so a run stopped midway
-    leaves the previous version in force and a rerun reproduces the same
-    result.  Merging keeps the latest ``updated_at`` per ann_id, so replaying
+    State versions are immutable folders ``v000001-...``, ``v000002-...``, with a
+    part of the name that each attempt draws anew.  A version counts only once
+    its ``_SUCCESS`` marker exists, so a run stopped midway leaves the previous
+    version in force and a rerun reproduces the same result.  Merging keeps the latest ``updated_at`` per ann_id, so replaying
     a batch or an older revision never changes the table.
     """
     previous = _latest_committed(f"{state_dir}/merged", spark)
@@ -115,17 +116,18 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, images: DataFrame, categ
     if previous:
         rows = spark.read.schema(ANNOTATION_SCHEMA).parquet(previous).unionByName(rows)
     merged = AN.latest_annotations(rows)
-    n = 1 if previous is None else int(previous.rsplit("v", 1)[1]) + 1
-    target = f"{state_dir}/merged/v{n:06d}"
+    n = 1 if previous is None else int(previous.rsplit("/v", 1)[1][:6]) + 1
+    version = f"v{n:06d}-{uuid.uuid4().hex[:8]}"
+    target = f"{state_dir}/merged/{version}"
     merged.write.mode("errorifexists").parquet(target)
     merged = spark.read.schema(ANNOTATION_SCHEMA).parquet(target)
     validated = validate_annotations(merged, images, categories)
     validated.filter(F.col("reason").isNotNull()).select("ann_id", "reason", "updated_at").write.mode("errorifexists").parquet(
-        f"{state_dir}/quarantine/v{n:06d}"
+        f"{state_dir}/quarantine/{version}"
     )
     boxes = accepted_boxes(validated)
-    boxes.write.mode("errorifexists").partitionBy("split").parquet(f"{state_dir}/boxes/v{n:06d}")
-    written = spark.read.parquet(f"{state_dir}/boxes/v{n:06d}")
+    boxes.write.mode("errorifexists").partitionBy("split").parquet(f"{state_dir}/boxes/{version}")
+    written = spark.read.parquet(f"{state_dir}/boxes/{version}")
     return written.select(*boxes.columns)
 
 
@@ -723,7 +725,7 @@ k AS (
   FROM v
 )
 SELECT ann_id, image_id, category_id, name, cx1 AS x1, cy1 AS y1, cx2 AS x2, cy2 AS y2,
-  coalesce(difficult = 1, false) AS difficult, coalesce(iscrowd = 1, false) AS iscrowd, split, updated_at
+  coalesce(difficult = 1, false) AS difficult, coalesce(iscrowd = 1, false) AS iscrowd, coalesce(split, 'unassigned') AS split, updated_at
 FROM k
 WHERE b IS NOT NULL AND b[3] > 0 AND b[4] > 0 AND name IS NOT NULL AND has_img AND width IS NOT NULL AND height IS NOT NULL
   AND (cx2 - cx1) * (cy2 - cy1) > 0

@@ -513,7 +513,7 @@ def coco_detection_summary(spark: SparkSession, root: str, max_det: int = 100) -
         .join(gt.select("image_id").distinct(), "image_id", "left_semi")
         .join(F.broadcast(cats), "category_id", "left_semi")
     )
-    dets = top_k_by_image(dets, max_det).withColumn("area", (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1")))
+    dets = top_k_by_image_and_class(dets, max_det).withColumn("area", (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1")))
     gt_lists = gt.groupBy("image_id", "category_id").agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2", "area", "iscrowd")).alias("gts")
     )
@@ -591,11 +591,11 @@ def coco_detection_summary(spark: SparkSession, root: str, max_det: int = 100) -
     return out.select("model_id", "metric", "value")
 
 
-def top_k_by_image(dets: DataFrame, k: int) -> DataFrame:
-    """The ``k`` highest-scoring detections per (model, image) with their rank as ``_img_rank``."""
+def top_k_by_image_and_class(dets: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest-scoring detections per (model, image, class) with their rank as ``_img_rank``."""
     from sievekit.operators.ranking import top_k_per_group
 
-    return top_k_per_group(dets, k, IMAGE_GROUP, [F.col("score").desc(), F.col("det_id").asc()], "_img_rank")
+    return top_k_per_group(dets, k, [*IMAGE_GROUP, "category_id"], [F.col("score").desc(), F.col("det_id").asc()], "_img_rank")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests

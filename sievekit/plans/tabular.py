@@ -427,9 +427,13 @@ def fingerprint_table(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint(df)
 
 
+#: Rows as text that keeps nulls and every microsecond.
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row ``n_rows, digest``: sums of per-row 120-bit hashes, independent of row order."""
-    row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]), _EXACT_JSON)
     h = F.md5(row_text)
     lane1 = F.conv(F.substring(h, 1, 15), 16, 10).cast("decimal(38,0)")
     lane2 = F.conv(F.substring(h, 16, 15), 16, 10).cast("decimal(38,0)")

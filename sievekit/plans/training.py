@@ -21,9 +21,13 @@ from sievekit.session import scratch_path
 from sievekit.sources.tables import load
 
 
-def _gt_sized(spark: SparkSession, root: str) -> DataFrame:
+def _gt(spark: SparkSession, root: str) -> DataFrame:
     ann = load(spark, root, "annotations", ["ann_id", "image_id", "category_id", "bbox", "updated_at"])
-    boxes = AN.valid_boxes(ann, load(spark, root, "categories"))
+    return AN.valid_boxes(ann, load(spark, root, "categories")).select("ann_id", "image_id", "category_id", "x1", "y1", "x2", "y2")
+
+
+def _gt_sized(spark: SparkSession, root: str) -> DataFrame:
+    boxes = _gt(spark, root)
     sizes = AN.image_sizes(load(spark, root, "images", ["image_id", "width", "height"]))
     return boxes.join(sizes, "image_id").select("ann_id", "image_id", "category_id", "x1", "y1", "x2", "y2", "width", "height")
 
@@ -41,7 +45,7 @@ def assign_dynamic_k(spark: SparkSession, root: str, top_n: int = 10, iou_weight
     overlapping candidates, k = max(1, int(sum of its top ``top_n`` IoUs));
     a candidate claimed by several boxes stays with the cheapest (ties: lower ann_id).
     """
-    gt = _gt_sized(spark, root).drop("width", "height")
+    gt = _gt(spark, root)
     dets = _dets(spark, root)
     pairs = overlap_pairs(gt, dets, ["image_id"], 0.0)
     cls_cost = F.when(F.col("a_category_id") == F.col("b_category_id"), -F.ln(F.greatest(F.col("b_score"), F.lit(1e-8)))).otherwise(F.lit(20.0))
@@ -73,16 +77,16 @@ def _offsets(px1, py1, px2, py2, gx1, gy1, gx2, gy2) -> dict:
 
 
 def label_proposals(
-    spark: SparkSession, root: str, model_id: str = "twostage-r50-v1", pos: float = 0.7, neg: float = 0.3, n: int = 256, pos_share: float = 0.5, seed: int = 0
+    spark: SparkSession, root: str, pos: float = 0.7, neg: float = 0.3, n: int = 256, pos_share: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """Label one model's boxes as positive or negative proposals and sample ``n`` per image, at most half positive."""
-    gt = _gt_sized(spark, root).drop("width", "height")
-    props = _dets(spark, root).filter(F.col("model_id") == model_id).select("det_id", "image_id", "x1", "y1", "x2", "y2")
+    """Label every model's boxes as positive or negative proposals and sample ``n`` per model and image, at most half positive."""
+    gt = _gt(spark, root)
+    props = _dets(spark, root).select("det_id", "model_id", "image_id", "x1", "y1", "x2", "y2")
     pairs = overlap_pairs(props, gt, ["image_id"], 0.0)
     best = pairs.groupBy("a_det_id").agg(
         F.max_by(F.struct("b_ann_id", "iou", "b_x1", "b_y1", "b_x2", "b_y2"), F.struct(F.col("iou"), -F.col("b_ann_id"))).alias("m")
     ).select(F.col("a_det_id").alias("det_id"), "m.*")
-    for_box = pairs.groupBy("b_ann_id").agg(F.min_by("a_det_id", F.struct(-F.col("iou"), F.col("a_det_id"))).alias("det_id")).select(
+    for_box = pairs.groupBy("a_model_id", "b_ann_id").agg(F.min_by("a_det_id", F.struct(-F.col("iou"), F.col("a_det_id"))).alias("det_id")).select(
         "det_id", F.lit(True).alias("_best_for_box")
     ).distinct()
     rows = props.join(best, "det_id", "left").join(for_box, "det_id", "left")
@@ -90,14 +94,14 @@ def label_proposals(
     label = F.when((max_iou >= pos) | F.coalesce(F.col("_best_for_box"), F.lit(False)), 1).when(max_iou < neg, 0)
     rows = rows.withColumn("label", label).filter(F.col("label").isNotNull()).withColumn("_h", hash_key(seed, "det_id"))
     n_pos = int(n * pos_share)
-    pos_rows = top_k_per_group(rows.filter(F.col("label") == 1), n_pos, ["image_id"], [F.col("_h"), F.col("det_id")], "_r")
-    n_pos_img = pos_rows.groupBy("image_id").agg(F.count(F.lit(1)).alias("_np"))
-    negs = rows.filter(F.col("label") == 0).withColumn("_r", F.row_number().over(Window.partitionBy("image_id").orderBy("_h", "det_id")))
-    negs = negs.join(n_pos_img, "image_id", "left").filter(F.col("_r") <= F.lit(n) - F.coalesce("_np", F.lit(0))).drop("_np")
+    pos_rows = top_k_per_group(rows.filter(F.col("label") == 1), n_pos, ["model_id", "image_id"], [F.col("_h"), F.col("det_id")], "_r")
+    n_pos_img = pos_rows.groupBy("model_id", "image_id").agg(F.count(F.lit(1)).alias("_np"))
+    negs = rows.filter(F.col("label") == 0).withColumn("_r", F.row_number().over(Window.partitionBy("model_id", "image_id").orderBy("_h", "det_id")))
+    negs = negs.join(n_pos_img, ["model_id", "image_id"], "left").filter(F.col("_r") <= F.lit(n) - F.coalesce("_np", F.lit(0))).drop("_np")
     off = _offsets(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"), F.col("b_x1"), F.col("b_y1"), F.col("b_x2"), F.col("b_y2"))
-    pos_out = pos_rows.select("image_id", "det_id", F.lit(1).alias("label"), F.col("b_ann_id").alias("ann_id"), max_iou.alias("max_iou"), *[v.alias(k) for k, v in off.items()])
+    pos_out = pos_rows.select("model_id", "image_id", "det_id", F.lit(1).alias("label"), F.col("b_ann_id").alias("ann_id"), max_iou.alias("max_iou"), *[v.alias(k) for k, v in off.items()])
     neg_out = negs.select(
-        "image_id", "det_id", F.lit(0).alias("label"), F.lit(None).cast("long").alias("ann_id"), max_iou.alias("max_iou"),
+        "model_id", "image_id", "det_id", F.lit(0).alias("label"), F.lit(None).cast("long").alias("ann_id"), max_iou.alias("max_iou"),
         *[F.lit(None).cast("double").alias(k) for k in off],
     )
     return pos_out.unionByName(neg_out)

@@ -80,7 +80,7 @@ def read_box_index(spark: SparkSession, path: str) -> DataFrame:
     """Box-index text lines back to ``path, box_no, x1, y1, x2, y2, cls`` (box_no from 1)."""
     lines = spark.read.text(path)
     parts = F.split(F.trim("value"), r"\s+")
-    rows = lines.select(parts[0].alias("path"), F.slice(parts, 2, 1_000_000).alias("groups"))
+    rows = lines.select(parts[0].alias("path"), F.slice(parts, F.lit(2), F.size(parts)).alias("groups"))
     boxes = rows.select("path", F.posexplode("groups").alias("i", "g"))
     v = F.split("g", ",")
     return boxes.select(

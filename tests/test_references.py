@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sievekit.operators import active as A
 from sievekit.plans import evaluation, series, tabular, video
-from tests.test_scenes_and_selection import _ref_scenes
+from tests.test_scenes_and_selection import expected_scenes
 
 
 def _walk(p, t):
@@ -32,7 +32,7 @@ def test_match_transitions_matches_reference(spark, sf001):
     for vid, g in f.groupby("video_id"):
         idx = g["frame_idx"].to_numpy()
         above = [1 if (s is not None and not pd.isna(s) and s > 0.5) else 0 for s in g["shot_score"]]
-        sc = [(idx[a], idx[b]) for a, b in _ref_scenes(above)]
+        sc = [(idx[a], idx[b]) for a, b in expected_scenes(above)]
         p = [(sc[k][1] - 0.5, sc[k + 1][0] + 0.5) for k in range(len(sc) - 1)]
         cuts = [k for k in range(1, len(idx)) if g["is_cut"].iloc[k]]
         t = [(idx[k - 1] - 0.5, idx[k] + 0.5) for k in cuts]
@@ -145,7 +145,7 @@ def test_scene_threshold_sweep_matches_reference(spark, sf001):
         for _, g in f.groupby("video_id"):
             idx = g["frame_idx"].to_numpy()
             above = [1 if (s is not None and not pd.isna(s) and s > thr) else 0 for s in g["shot_score"]]
-            sc = [(idx[a], idx[b]) for a, b in _ref_scenes(above)]
+            sc = [(idx[a], idx[b]) for a, b in expected_scenes(above)]
             p = [(sc[k][1] - 0.5, sc[k + 1][0] + 0.5) for k in range(len(sc) - 1)]
             cuts = [k for k in range(1, len(idx)) if g["is_cut"].iloc[k]]
             t = [(idx[k - 1] - 0.5, idx[k] + 0.5) for k in cuts]

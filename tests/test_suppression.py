@@ -87,24 +87,13 @@ def test_soft_nms_matches_reference_on_both_paths(spark):
         assert all(abs(got[k] - ref[k]) < 1e-12 for k in ref)
 
 
-def test_scored_boxes_example(spark):
-    # four hand-made boxes: at IoU 0.3 greedy suppression drops the second, soft suppression keeps it decayed
-    pdf = pd.DataFrame(
-        {
-            "det_id": [1, 2, 3, 4],
-            "g": [0, 0, 0, 0],
-            "x1": [1.0, 1.0, 9.0, 6.0],
-            "y1": [1.0, 1.0, 8.0, 1.0],
-            "x2": [10.0, 9.0, 13.0, 18.0],
-            "y2": [10.0, 9.0, 20.0, 17.0],
-            "score": [0.4, 0.1, 0.15, 0.13],
-        }
-    )
-    df = spark.createDataFrame(pdf)
-    kept = sorted(r["det_id"] for r in S.greedy_nms(df, ["g"], 0.3).collect())
-    assert 2 not in kept
-    soft = {r["det_id"]: r["final_score"] for r in S.soft_nms(df, ["g"], 0.3, 0.02).collect()}
-    assert 2 in soft and abs(soft[2] - 0.020988) < 1e-6
+def test_worked_suppression_example(spark):
+    """The second box covers 60 % of the first: greedy suppression drops it, soft suppression leaves 0.5 * (1 - 0.6)."""
+    rows = [(1, 0, 0.0, 0.0, 10.0, 10.0, 0.9), (2, 0, 0.0, 0.0, 10.0, 6.0, 0.5), (3, 0, 20.0, 20.0, 30.0, 30.0, 0.3)]
+    df = spark.createDataFrame(rows, "det_id long, g long, x1 double, y1 double, x2 double, y2 double, score double")
+    assert sorted(r["det_id"] for r in S.greedy_nms(df, ["g"], 0.3).collect()) == [1, 3]
+    soft = {r["det_id"]: round(r["final_score"], 9) for r in S.soft_nms(df, ["g"], 0.3, 0.02).collect()}
+    assert soft == {1: 0.9, 2: 0.2, 3: 0.3}
 
 
 def test_overlap_pairs_matches_brute_force(spark):
