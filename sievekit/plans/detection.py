@@ -111,7 +111,7 @@ def export_coco_results(spark: SparkSession, root: str, out_dir: str | None = No
     out = d.select("det_id", "model_id", "image_id", "category_id", bbox.alias("bbox"), F.bround("score", 5).alias("score"))
     if write:
         target = out_dir or scratch_path(spark, "coco-results")
-        out.repartition("model_id").write.mode("errorifexists").partitionBy("model_id").json(target)
+        out.write.mode("errorifexists").partitionBy("model_id").json(target)
     return out
 
 
