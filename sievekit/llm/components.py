@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievekit.session import cut_lineage
+from sievekit.llm.steps import finish_step
 
 
 def _to_smallest(near: DataFrame, lowest: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     x, y = (F.col(c) for c in links.columns[:2])
     edges = links.where(x != y).select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
-    edges = cut_lineage(edges)
+    edges = finish_step(edges)
     digest = _digest(edges)
     while digest[0]:
         both = edges.union(edges.select("b", "a").toDF("a", "b"))
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = _to_smallest(both.where("b > a"), lowest).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = _to_smallest(larger, lowest).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = cut_lineage(smaller.union(lowest.toDF("a", "b")).distinct())
+        edges = finish_step(smaller.union(lowest.toDF("a", "b")).distinct())
         before, digest = digest, _digest(edges)
         if digest == before:
             break
