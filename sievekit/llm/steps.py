@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sievekit.session import cut_lineage
+from sievekit.session import scratch_path
 
 
 def finish_step(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder, with the shuffle files of its step released.
+    """``df`` written as Parquet below the shared checkpoint folder, and read again.
 
     Spark deletes a shuffle's files once the driver's JVM has collected the plan
-    that made them.  A small job's driver may not collect for a long time, while
-    the executors' disks fill, so a collection is asked for here.
+    that made them.  A small driver may not collect for a long time, while the
+    executors' disks fill, so a collection is asked for before each step: by then
+    nothing refers to the plans of the steps before it.
     """
-    done = cut_lineage(df)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return done
+    spark = df.sparkSession
+    spark.sparkContext._jvm.System.gc()
+    path = scratch_path(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
