@@ -10,6 +10,7 @@ local overlaps, not to the square of its box count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,26 @@ def iou(ax1, ay1, ax2, ay2, bx1, by1, bx2, by2, plus_one: bool = False) -> Colum
     return F.when(union > 0, inter / union).otherwise(F.lit(0.0))
 
 
+def overlap_metrics(iou: str, a: str = "a_", b: str = "b_") -> dict[str, Column]:
+    """GIoU, DIoU and CIoU of two boxes with positive sides, from their ``iou`` column and prefixed corner columns.
+
+    GIoU takes off the share of the enclosing box that neither covers, DIoU the squared distance of the
+    centres over the enclosing box's squared diagonal, and CIoU also a term for differing proportions.
+    """
+    (ax1, ay1, ax2, ay2), (bx1, by1, bx2, by2) = ([F.col(p + c) for c in ("x1", "y1", "x2", "y2")] for p in (a, b))
+    value = F.col(iou)
+    width, height = F.greatest(ax2, bx2) - F.least(ax1, bx1), F.greatest(ay2, by2) - F.least(ay1, by1)
+    union = ((ax2 - ax1) * (ay2 - ay1) + (bx2 - bx1) * (by2 - by1)) / (value + 1)
+    apart = ((ax1 + ax2 - bx1 - bx2) ** 2 + (ay1 + ay2 - by1 - by2) ** 2) / 4
+    shape = (F.atan((bx2 - bx1) / (by2 - by1)) - F.atan((ax2 - ax1) / (ay2 - ay1))) ** 2 * (4 / math.pi**2)
+    diou = value - apart / (width * width + height * height)
+    return {
+        "giou": value - (width * height - union) / (width * height),
+        "diou": diou,
+        "ciou": diou - F.when(shape > 0, shape * shape / (shape - value + 1)).otherwise(0.0),
+    }
+
+
 def _cells(x1: Column, y1: Column, x2: Column, y2: Column, cell: float, pad: float) -> Column:
     cx = F.sequence(F.floor((x1 - pad) / cell).cast("long"), F.floor((x2 + pad) / cell).cast("long"))
     cy = F.sequence(F.floor((y1 - pad) / cell).cast("long"), F.floor((y2 + pad) / cell).cast("long"))

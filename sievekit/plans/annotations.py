@@ -159,6 +159,40 @@ def find_orphans(spark: SparkSession, root: str) -> DataFrame:
     return no_labels.unionByName(no_image)
 
 
+def filter_images_by_labels(spark: SparkSession, root: str, wanted: tuple[str, ...] = ("forklift", "pallet")) -> DataFrame:
+    """All boxes of the images that show at least one object of a ``wanted`` class."""
+    categories = load(spark, root, "categories", ["category_id", "name"])
+    boxes = AN.valid_boxes(_ann(spark, root, "ann_id", "image_id", "category_id", "bbox", "updated_at"), categories)
+    boxes = boxes.join(F.broadcast(categories), "category_id").withColumn("wanted", F.col("name").isin(*wanted))
+    shown = boxes.where("wanted").select("image_id").distinct().join(_images(spark, root, "image_id"), "image_id", "left_semi")
+    return boxes.join(shown, "image_id", "left_semi").select("ann_id", "image_id", "name", "wanted", "x1", "y1", "x2", "y2")
+
+
+FILTER_IMAGES_BY_LABELS_SQL = """
+WITH a AS (SELECT ann_id, arg_max({'i': image_id, 'c': category_id, 'b': bbox}, updated_at) AS v FROM annotations GROUP BY ann_id),
+g AS (SELECT ann_id, v.i AS image_id, name, name IN ('forklift', 'pallet') AS wanted, v.b[1] AS x1, v.b[2] AS y1, v.b[1] + v.b[3] AS x2, v.b[2] + v.b[4] AS y2
+      FROM a JOIN categories ON category_id = v.c
+      WHERE len(v.b) = 4 AND len(list_filter(v.b, lambda q: q IS NULL)) = 0 AND v.b[3] > 0 AND v.b[4] > 0)
+SELECT * FROM g WHERE image_id IN (SELECT image_id FROM images) AND image_id IN (SELECT image_id FROM g WHERE wanted)
+"""
+
+
+def find_split_leaks(spark: SparkSession, root: str, splits: tuple[str, ...] = ("train", "val", "test")) -> DataFrame:
+    """Image contents that are in more than one split, with their number of images in each."""
+    images = _images(spark, root, "image_id", "split", "file_bytes", "content_sha1").distinct()
+    images = images.where(F.col("split").isin(*splits) & (F.col("file_bytes") > 0) & F.col("content_sha1").isNotNull())
+    counts = images.groupBy(F.lower("content_sha1").alias("content_sha1")).agg(*(F.count_if(F.col("split") == s).alias(f"n_{s}") for s in splits))
+    return counts.where(sum((F.col(f"n_{s}") > 0).cast("int") for s in splits) > 1)
+
+
+FIND_SPLIT_LEAKS_SQL = """
+SELECT lower(content_sha1) AS content_sha1, count(DISTINCT image_id) FILTER (split = 'train') AS n_train,
+       count(DISTINCT image_id) FILTER (split = 'val') AS n_val, count(DISTINCT image_id) FILTER (split = 'test') AS n_test
+FROM images WHERE split IN ('train', 'val', 'test') AND file_bytes > 0 AND content_sha1 IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT split) > 1
+"""
+
+
 def filter_annotated_images(spark: SparkSession, root: str, min_keypoints: int = 10) -> DataFrame:
     """Images usable for detection training."""
     images = _images(spark, root, "image_id").distinct()

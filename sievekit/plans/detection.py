@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sievekit.operators import annotations as AN
-from sievekit.operators.boxes import overlap_pairs
+from sievekit.operators.boxes import overlap_metrics, overlap_pairs
 from sievekit.operators.ranking import positions
 from sievekit.operators.suppression import cap_per_group, greedy_nms, soft_nms
 from sievekit.session import cut_lineage, scratch_path
@@ -115,6 +115,27 @@ def export_coco_results(spark: SparkSession, root: str, out_dir: str | None = No
     return out
 
 
+def decode_predictions(raw: DataFrame, images: DataFrame, min_score: float = 0.25, side: int = 640) -> DataFrame:
+    """Boxes in image pixels from a detector's raw grid output on letterboxed images.
+
+    ``raw`` has ``det_id``, ``image_id``, ``model_id``, ``category_id``, the ``stride`` of its grid, the cell (``col``,
+    ``row``), the centre's place in it (``tx``, ``ty``), the logarithms of the sides in strides (``tw``, ``th``), and the
+    probabilities ``objectness`` and ``class_prob``.  ``images`` has ``image_id``, ``width`` and ``height``; its longer side
+    was scaled to ``side`` and the shorter one centred.  Boxes are clipped to the image; empty ones go.
+    """
+    rows = raw.withColumn("score", F.col("objectness") * F.col("class_prob")).where(F.col("score") > min_score).join(images, "image_id")
+    ratio = F.lit(float(side)) / F.greatest("width", "height")
+    found = {}
+    for axis, cell, size in (("x", "col", "width"), ("y", "row", "height")):
+        centre = (F.col(f"t{axis}") + F.col(cell)) * F.col("stride")
+        half = F.exp(F.col("tw" if axis == "x" else "th")) * F.col("stride") / 2
+        padding = (side - F.col(size) * ratio) / 2
+        for k, place in ((1, centre - half), (2, centre + half)):
+            found[f"{axis}{k}"] = F.greatest(F.lit(0.0), F.least((place - padding) / ratio, F.col(size).cast("double")))
+    boxes = rows.withColumns(found).where("x2 > x1 AND y2 > y1")
+    return boxes.select("det_id", "image_id", "model_id", "category_id", "x1", "y1", "x2", "y2", "score")
+
+
 # ---------------------------------------------------------------- matching
 
 
@@ -598,6 +619,21 @@ def top_k_by_image_and_class(dets: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(dets, k, [*IMAGE_GROUP, "category_id"], [F.col("score").desc(), F.col("det_id").asc()], "_img_rank")
 
 
+def localization_report(spark: SparkSession, root: str, thr: float = 0.5) -> DataFrame:
+    """How tightly each model's boxes fit the objects they find: mean IoU, GIoU, DIoU and CIoU per class."""
+    dets, gt = _dets(spark, root).where("x2 > x1 AND y2 > y1"), _gt(spark, root)
+    pairs = overlap_pairs(dets, gt.select("image_id", "category_id", "ann_id", "x1", "y1", "x2", "y2"), ["image_id", "category_id"], thr)
+    metrics = F.struct("iou", *(v.alias(k) for k, v in overlap_metrics("iou").items()))
+    best = pairs.groupBy(F.col("a_model_id").alias("model_id"), "category_id", "b_ann_id").agg(
+        F.max_by(metrics, F.struct("iou", "a_score", -F.col("a_det_id"))).alias("m")
+    )
+    kinds = ("iou", "giou", "diou", "ciou")
+    found = best.groupBy("model_id", "category_id").agg(F.count(F.lit(1)).alias("n_found"), *(F.avg(f"m.{k}").alias(f"mean_{k}") for k in kinds))
+    every = _per_model(n_truth(gt), _models(dets))
+    report = every.join(found, ["model_id", "category_id"], "left").withColumn("n_found", F.coalesce("n_found", F.lit(0)))
+    return report.select("model_id", "category_id", "n_truth", "n_found", *(f"mean_{k}" for k in kinds))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 _GT_DETS_SQL = """
@@ -824,3 +860,24 @@ SELECT det_id, model_id, image_id, category_id,
   [round_even(x1, 3), round_even(y1, 3), round_even(x2 - x1, 3), round_even(y2 - y1, 3)] AS bbox, round_even(score, 5) AS score
 FROM (SELECT DISTINCT ON (det_id) * FROM detections ORDER BY det_id)
 """
+
+LOCALIZATION_REPORT_SQL = """
+WITH a AS (SELECT ann_id, arg_max({'i': image_id, 'c': category_id, 'b': bbox}, updated_at) AS v FROM annotations GROUP BY ann_id),
+g AS (SELECT ann_id, v.i AS image_id, v.c AS category_id, v.b[1] AS gx1, v.b[2] AS gy1, v.b[1] + v.b[3] AS gx2, v.b[2] + v.b[4] AS gy2 FROM a
+      WHERE v.c IN (SELECT category_id FROM categories) AND len(v.b) = 4 AND len(list_filter(v.b, lambda q: q IS NULL)) = 0 AND v.b[3] > 0 AND v.b[4] > 0),
+d AS (SELECT DISTINCT det_id, model_id, image_id, category_id, x1, y1, x2, y2, score FROM detections WHERE x2 > x1 AND y2 > y1),
+p AS (SELECT *, greatest(0, least(x2, gx2) - greatest(x1, gx1)) * greatest(0, least(y2, gy2) - greatest(y1, gy1)) AS i,
+             (x2 - x1) * (y2 - y1) + (gx2 - gx1) * (gy2 - gy1) AS s,
+             greatest(x2, gx2) - least(x1, gx1) AS cw, greatest(y2, gy2) - least(y1, gy1) AS ch,
+             pow((x1 + x2 - gx1 - gx2) / 2, 2) + pow((y1 + y2 - gy1 - gy2) / 2, 2) AS d2,
+             4 / pow(pi(), 2) * pow(atan((gx2 - gx1) / (gy2 - gy1)) - atan((x2 - x1) / (y2 - y1)), 2) AS v
+      FROM d JOIN g USING (image_id, category_id)),
+q AS (SELECT *, i / (s - i) AS iou FROM p WHERE i > 0),
+b AS (SELECT *, iou - (cw * ch - s + i) / (cw * ch) AS giou, iou - d2 / (cw * cw + ch * ch) AS diou FROM q WHERE iou >= 0.5
+      QUALIFY row_number() OVER (PARTITION BY model_id, ann_id ORDER BY iou DESC, score DESC, det_id) = 1),
+r AS (SELECT model_id, category_id, count(*) AS n, avg(iou) AS iou, avg(giou) AS giou, avg(diou) AS diou,
+             avg(diou - CASE WHEN v = 0 THEN 0 ELSE v * v / (v - iou + 1) END) AS ciou FROM b GROUP BY ALL),
+t AS (SELECT category_id, count(*) AS n_truth FROM g GROUP BY 1)
+SELECT model_id, category_id, n_truth, coalesce(n, 0) AS n_found, iou AS mean_iou, giou AS mean_giou, diou AS mean_diou, ciou AS mean_ciou
+FROM (SELECT DISTINCT model_id FROM d) CROSS JOIN t LEFT JOIN r USING (model_id, category_id)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sievekit.functions.hashing import hash_key
 from sievekit.operators import tabular as TB
+from sievekit.operators.features import ColumnMapper, Discretize, Impute, OrdinalEncode, Scale
 from sievekit.operators.ranking import positions
 from sievekit.operators.stats import erfinv, exact_quantiles, sized_broadcast
 from sievekit.session import scratch_path, ship_package
@@ -38,49 +39,22 @@ def _scalar(df: DataFrame, expr) -> object:
 def impute_columns(spark: SparkSession, root: str) -> DataFrame:
     """Mean imputation for age, most-frequent imputation for education."""
     df = _contacts(spark, root, "contact_id", "age", "education")
-    mean_age = _scalar(df, F.avg("age"))
-    edu = F.when(F.col("education") == F.lit(TB.MISSING_TOKEN), F.lit(None)).otherwise(F.col("education"))
-    counts = df.select(edu.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()
-    top = counts.orderBy(F.col("count").desc(), F.col("v").asc()).limit(1).collect()
-    mode = top[0]["v"] if top else None
-    return df.select(
-        "contact_id",
-        F.coalesce(F.col("age").cast("double"), F.lit(mean_age).cast("double")).alias("age_filled"),
-        F.coalesce(edu, F.lit(mode).cast("string")).alias("education_filled"),
-    )
-
-
-def _safe(d) -> float:
-    return 1.0 if d is None or d == 0 else float(d)
+    steps = [(["age"], [Impute()]), (["education"], [Impute(strategy="mode", missing=[TB.MISSING_TOKEN])])]
+    filled = ColumnMapper(steps).fit(df).transform(df)
+    return filled.select("contact_id", F.col("age").alias("age_filled"), F.col("education").alias("education_filled"))
 
 
 def scale_columns(spark: SparkSession, root: str) -> DataFrame:
     """Standard, min-max and robust scaling with statistics fitted on the whole table."""
     df = _contacts(spark, root, "contact_id", "duration", "age", "campaign")
-    st = df.agg(
-        F.avg("duration").alias("mu"),
-        F.stddev_pop("duration").alias("sd"),
-        F.min("age").alias("lo"),
-        F.max("age").alias("hi"),
-    ).first()
-    q25, q50, q75 = exact_quantiles(df, "campaign", [0.25, 0.5, 0.75])
-    rng = None if st["hi"] is None else st["hi"] - st["lo"]
-    iqr = None if q25 is None else q75 - q25
-    return df.select(
-        "contact_id",
-        ((F.col("duration") - F.lit(st["mu"])) / F.lit(_safe(st["sd"]))).alias("duration_std"),
-        ((F.col("age") - F.lit(st["lo"])) / F.lit(_safe(rng))).cast("double").alias("age_minmax"),
-        ((F.col("campaign") - F.lit(q50)) / F.lit(_safe(iqr))).cast("double").alias("campaign_robust"),
-    )
+    scaled = ColumnMapper([(["duration"], [Scale()]), (["age"], [Scale(method="minmax")]), (["campaign"], [Scale(method="robust")])]).fit(df).transform(df)
+    return scaled.select("contact_id", F.col("duration").alias("duration_std"), F.col("age").alias("age_minmax"), F.col("campaign").alias("campaign_robust"))
 
 
 def log_scale(spark: SparkSession, root: str) -> DataFrame:
     """Shift duration to start at one, take the log and standardise."""
     df = _contacts(spark, root, "contact_id", "duration")
-    m = _scalar(df, F.min("duration"))
-    v = F.ln(F.greatest(F.col("duration") - F.lit(m) + F.lit(1.0), F.lit(1.0)))
-    st = df.select(v.alias("v")).agg(F.avg("v").alias("mu"), F.stddev_pop("v").alias("sd")).first()
-    return df.select("contact_id", ((v - F.lit(st["mu"])) / F.lit(_safe(st["sd"]))).alias("duration_log"))
+    return Scale(["duration"], "log").fit(df).transform(df).withColumnRenamed("duration", "duration_log")
 
 
 def rank_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -109,17 +83,8 @@ def _dictionary(values: DataFrame, col: str) -> DataFrame:
 def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes of sorted categories fitted on earlier contacts; unseen values get n."""
     df = _contacts(spark, root, "contact_id", "job", "month", "called_at")
-    fit = df.filter(F.col("called_at") < F.lit(SPLIT_AT).cast("timestamp"))
-    out = df.select("contact_id", "job", "month")
-    for col in ("job", "month"):
-        d = _dictionary(fit, col)
-        n = d.count()
-        d = sized_broadcast(d)
-        out = out.join(d.withColumnRenamed("value", col).withColumnRenamed("code", f"_{col}"), col, "left").withColumn(
-            f"{col}_code",
-            F.when(F.col(col).isNull(), F.lit(None).cast("int")).otherwise(F.coalesce(F.col(f"_{col}"), F.lit(n))).cast("int"),
-        )
-    return out.select("contact_id", "job_code", "month_code")
+    coded = OrdinalEncode(["job", "month"]).fit(df.filter(F.col("called_at") < F.lit(SPLIT_AT).cast("timestamp"))).transform(df)
+    return coded.select("contact_id", F.col("job").alias("job_code"), F.col("month").alias("month_code"))
 
 
 ONE_HOT_CATEGORY_LIMIT = 10_000
@@ -154,16 +119,9 @@ def _safe_name(v: str) -> str:
 def discretize(spark: SparkSession, root: str) -> DataFrame:
     """Quantile bins of duration; the number of bins grows with the fourth root of its distinct count."""
     df = _contacts(spark, root, "contact_id", "duration")
-    u = _scalar(df, F.count_distinct("duration"))
-    k = int(round(u ** 0.25)) + 1
-    edges = exact_quantiles(df, "duration", [j / k for j in range(k + 1)])
-    uniq = sorted(set(e for e in edges if e is not None))
-    inner = uniq[1:-1]
-    count = F.lit(0)
-    for e in inner:
-        count = count + F.when(F.col("duration") >= F.lit(e), 1).otherwise(0)
-    bin_col = F.when(F.col("duration").isNull(), F.lit(None)).otherwise(count).cast("int")
-    return df.select("contact_id", bin_col.alias("bin"), F.lit(max(len(uniq) - 1, 0)).cast("int").alias("n_bins"))
+    model = Discretize(["duration"]).fit(df)
+    n_bins = model.getOrDefault(model.fitted)["duration"]["bins"]
+    return model.transform(df).select("contact_id", F.col("duration").alias("bin"), F.lit(n_bins).cast("int").alias("n_bins"))
 
 
 def multi_value_encode(spark: SparkSession, root: str) -> DataFrame:
