@@ -18,7 +18,7 @@ from sievekit.functions.hashing import hash_key
 from sievekit.operators import tabular as TB
 from sievekit.operators.features import ColumnMapper, Discretize, Impute, OrdinalEncode, Scale
 from sievekit.operators.ranking import positions
-from sievekit.operators.stats import erfinv, exact_quantiles, sized_broadcast
+from sievekit.operators.stats import erfinv, sized_broadcast
 from sievekit.session import scratch_path, ship_package
 from sievekit.sources.tables import load
 
