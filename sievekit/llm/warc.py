@@ -14,6 +14,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,6 +42,14 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """As in the parser, but markup that it refuses, such as ``<![ x``, is text."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self.handle_data("<![")
+            return i + 3
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in SKIPPED:
             self.skipped.append(tag)
@@ -84,9 +93,53 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(k.strip(), v.strip()) for k, _, v in (x.partition(":") for x in lines)], body
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, as one; what follows a damaged chunk is left out."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = re.match(rb"\s*([0-9a-fA-F]+)", body[at:end])
+        if not size or int(size[1], 16) == 0:
+            break
+        at = end + 2 + int(size[1], 16)
+        parts.append(body[end + 2 : at])
+        at += 2
+    return b"".join(parts)
+
+
+def decoded_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body with its transfer and content encodings undone; as far as it can be read if it is damaged or cut short.
+
+    Archives often keep the headers of a body that they have decoded already, so
+    an encoding counts only if the body begins like one.  Encodings other than gzip and deflate stay.
+    """
+    named = {k.lower(): v.lower() for k, v in headers}
+    if "chunked" in named.get("transfer-encoding", "") and re.match(rb"\s*[0-9a-fA-F]+\s*(;[^\r\n]*)?\r\n", body):
+        body = _unchunked(body)
+    for encoding in reversed(re.findall(r"[\w-]+", named.get("content-encoding", ""))):
+        if encoding in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+            body = _inflated(body, 31)
+        elif encoding == "deflate":
+            body = _inflated(body, 15) or _inflated(body, -15) or body
+    return body
+
+
+def _inflated(data: bytes, window: int) -> bytes:
+    """What can be decompressed of ``data``, read in small pieces so that damage costs only what comes after it."""
+    parts, reader = [], zlib.decompressobj(window)
+    try:
+        for at in range(0, len(data), 4096):
+            parts.append(reader.decompress(data[at : at + 4096]))
+            if reader.eof:
+                break
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
 def derive(record_id: str | None, uri: str | None, date: str | None, block: bytes | None) -> list[tuple]:
     """The metadata and the conversion record of one response, as rows of ``RECORD``."""
-    status, headers, body = split_response(block or b"")
+    status, headers, received = split_response(block or b"")
+    body = decoded_body(headers, received)
     kind = next((v for k, v in headers if k.lower() == "content-type"), "text/html")
     charset = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
     try:
@@ -95,11 +148,11 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
         html = body.decode("utf-8", "replace")
     page = _Page(html) if "html" in kind.lower() else None
     text = _tidy(page.text) if page else html if kind.lower().startswith("text/") else ""
-    source = digest(body)
-    facts = {"status": status, "headers": headers, "title": _tidy(page.title) if page else "", "links": page.links if page else [], "payload_digest": source, "payload_length": len(body)}
+    source = digest(received)
+    facts = {"status": status, "headers": headers, "title": _tidy(page.title) if page else "", "links": page.links if page else [], "payload_digest": source, "payload_length": len(received)}
     made = []
     for type_, content, data in (("metadata", "application/json", json.dumps(facts, ensure_ascii=False).encode()), ("conversion", "text/plain", text.encode("utf-8", "replace"))):
-        own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{type_} {record_id} {uri} {date}')}>"
+        own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{type_} {record_id} {uri} {date} {source}')}>"
         made.append((record_id, own, type_, record_id, uri, date, content, digest(data), source, data))
     return made
 
@@ -108,7 +161,8 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of all ``responses``.
 
     These have ``record_id``, ``target_uri``, ``date`` and ``block``, the HTTP
-    response as it was received.  Each row gives two, also repeated ones.  A null
+    response as it was received; digests are of its body as received, texts of the decoded
+    body.  Each row gives two records, and equal rows give equal ones, ids included.  A null
     or empty block gives empty text and the digest of nothing; null ids, addresses
     and dates stay null; other columns are not read.
     """
@@ -130,7 +184,7 @@ def write_warc(records: DataFrame, folder: str) -> DataFrame:
     Every record is a gzip member of its own, so that a reader can start at any one.
     """
     ship_package(records.sparkSession)
-    fields = (("WARC-Type", "warc_type"), ("WARC-Record-ID", "record_id"), ("WARC-Refers-To", "refers_to"), ("WARC-Target-URI", "target_uri"), ("WARC-Date", "date"), ("Content-Type", "content_type"), ("WARC-Block-Digest", "block_digest"))
+    fields = (("WARC-Type", "warc_type"), ("WARC-Record-ID", "record_id"), ("WARC-Refers-To", "refers_to"), ("WARC-Target-URI", "target_uri"), ("WARC-Date", "date"), ("Content-Type", "content_type"), ("WARC-Block-Digest", "block_digest"), ("WARC-Refers-To-Payload-Digest", "source_digest"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, sink, n = f"{folder}/derived-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.warc.gz", None, 0
