@@ -476,9 +476,8 @@ def letterbox_boxes(spark: SparkSession, root: str, size: int = 640, stride: int
     )
 
 
-def tile_large_images(spark: SparkSession, root: str, overlap_ratio: float = 512 / 1500) -> DataFrame:
-    """The whole frame plus a 2x2 grid of overlapping tiles per image, with boxes centred in each."""
-    imgs = AN.image_sizes(_images(spark, root, "image_id", "width", "height"))
+def image_tiles(sizes: DataFrame, overlap_ratio: float = 512 / 1500) -> DataFrame:
+    """The whole frame (layer 0) and a 2x2 grid of overlapping tiles (layer 1) of every image: ``layer, x0, y0, x1, y1``."""
     W, H = F.col("width"), F.col("height")
     o = F.floor(F.lit(overlap_ratio) * F.least(W, H))
     cw = F.ceil((o + W) / 2)
@@ -493,7 +492,12 @@ def tile_large_images(spark: SparkSession, root: str, overlap_ratio: float = 512
     for y0 in tops:
         for x0 in lefts:
             tiles.append(tile(1, x0, y0, F.least(x0 + cw, W), F.least(y0 + ch, H)))
-    all_tiles = imgs.select("image_id", F.inline(F.array(*tiles)))
+    return sizes.select("image_id", F.inline(F.array(*tiles)))
+
+
+def tile_large_images(spark: SparkSession, root: str, overlap_ratio: float = 512 / 1500) -> DataFrame:
+    """The whole frame plus a 2x2 grid of overlapping tiles per image, with boxes centred in each."""
+    all_tiles = image_tiles(AN.image_sizes(_images(spark, root, "image_id", "width", "height")), overlap_ratio)
     ann = AN.latest_annotations(_ann(spark, root, "ann_id", "image_id", "bbox", "updated_at"))
     b = F.col("bbox")
     centres = ann.filter(AN.has_four_values("bbox") & (b[2] > 0) & (b[3] > 0)).select(

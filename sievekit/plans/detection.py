@@ -136,6 +136,28 @@ def decode_predictions(raw: DataFrame, images: DataFrame, min_score: float = 0.2
     return boxes.select("det_id", "image_id", "model_id", "category_id", "x1", "y1", "x2", "y2", "score")
 
 
+def merge_tiles(found: DataFrame, tiles: DataFrame, sizes: DataFrame, margin: float = 20.0, iou_thr: float = 0.7) -> DataFrame:
+    """Detections on overlapping tiles in image pixels, without cut objects and duplicates.
+
+    ``found`` has a detection's columns with corners counted from the tile's own, and the tile's ``layer``, ``tile_x`` and
+    ``tile_y``; ``tiles`` comes from :func:`sievekit.plans.annotations.image_tiles`, ``sizes`` has the images' sizes.  A box within
+    ``margin`` of a tile's edge that is not the image's edge was probably cut, and another tile shows it whole.
+    Small tiles, which show more detail, go before the whole frame.
+    """
+    tile = tiles.withColumnsRenamed({"x0": "tile_x", "y0": "tile_y", "x1": "tile_right", "y1": "tile_bottom"})
+    rows = found.join(tile, ["image_id", "layer", "tile_x", "tile_y"]).join(sizes, "image_id")
+    rows = rows.withColumns({c: F.col(c) + F.col(f"tile_{c[0]}") for c in ("x1", "y1", "x2", "y2")})
+    cut = F.lit(False)
+    for low, high, start, end, size in (("x1", "x2", "tile_x", "tile_right", "width"), ("y1", "y2", "tile_y", "tile_bottom", "height")):
+        cut |= (F.col(low) - F.col(start) <= margin) & (F.col(low) > margin)
+        cut |= (F.col(end) - F.col(high) <= margin) & (F.col(size) - F.col(high) > margin)
+    # scores are at most 1, so a layer more outweighs any; an id for each box of a detection settles ties
+    place = F.when(F.col("layer") == 0, 0).otherwise(F.when(F.col("tile_x") > 0, 2).otherwise(0) + F.when(F.col("tile_y") > 0, 1).otherwise(0))
+    ranked = rows.where(~cut).withColumns({"rank": F.col("layer") + F.col("score"), "box_id": F.col("det_id") * 8 + F.col("layer") * 4 + place})
+    kept = greedy_nms(ranked.select("box_id", *DET_COLS, "layer", "tile_x", "tile_y", "rank"), CLASS_GROUP, iou_thr, score="rank", ident="box_id")
+    return kept.select("det_id", "image_id", "model_id", "category_id", "layer", "tile_x", "tile_y", "x1", "y1", "x2", "y2", "score")
+
+
 # ---------------------------------------------------------------- matching
 
 
