@@ -171,3 +171,38 @@ def erode(runs: Runs, layout: Layout, reach: np.ndarray) -> Runs:
         covered = covered + step
     back = (reach * layout.stride)[inner.owner]
     return Runs(inner.owner, inner.start + back, inner.end + back)
+
+
+def draw_polygons(polygons: pa.ListArray, layout: Layout) -> Runs:
+    """The pixels whose centre lies inside at least one of a mask's polygons, by the even-odd rule.
+
+    ``polygons`` holds a list for each mask; a polygon is a flat list ``x, y, x, y, ...`` of three points or more.
+    """
+    points = polygons.flatten()
+    corners = points.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) // 2
+    x, y = points.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2).T
+    polygon = np.repeat(np.arange(len(corners)), corners)
+    following = np.arange(1, len(x) + 1)
+    following[np.cumsum(corners) - 1] -= corners
+    other_x, other_y = x[following], y[following]
+    owner = np.repeat(np.arange(len(polygons)), polygons.value_lengths().to_numpy(zero_copy_only=False))[polygon]
+
+    # every edge crosses the middle line of some columns
+    first = np.clip(np.ceil(np.minimum(x, other_x) - 0.5), 0, layout.width[owner]).astype(np.int64)
+    after = np.clip(np.ceil(np.maximum(x, other_x) - 0.5), 0, layout.width[owner]).astype(np.int64)
+    crossed = after - first
+    edge = np.repeat(np.arange(len(x)), crossed)
+    column = first[edge] + np.arange(len(edge)) - np.repeat(np.cumsum(crossed) - crossed, crossed)
+    height = y[edge] + (column + 0.5 - x[edge]) * ((other_y - y)[edge] / (other_x - x)[edge])
+    order = np.lexsort((height, column, polygon[edge]))
+    owner, column = owner[edge][order][::2], column[order][::2]
+    rows = np.clip(np.ceil(height[order] - 0.5), 0, np.repeat(layout.height[owner], 2)).astype(np.int64).reshape(-1, 2)
+
+    place = layout.first[owner] + column * layout.stride[owner]
+    start, end = place + rows[:, 0], place + rows[:, 1]
+    order = np.argsort(start, kind="stable")
+    order = order[(start < end)[order]]
+    owner, start, end = owner[order], start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(start) + 1, bool)
+    new[1:-1] = start[1:] > end[:-1]
+    return Runs(owner[new[:-1]], start[new[:-1]], end[new[1:]])

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievekit.operators.masks import Layout, erode, intersect, remove_specks
+from sievekit.operators import annotations as AN
+from sievekit.operators.masks import Layout, draw_polygons, erode, intersect, remove_specks
 from sievekit.operators.suppression import greedy_nms
 from sievekit.session import scratch_path, ship_package
 from sievekit.sources.tables import load
@@ -135,3 +136,46 @@ def segment_masks_report(spark: SparkSession, root: str) -> DataFrame:
     scored = mask_overlaps(predicted.join(references.withColumnRenamed("counts", "reference"), size))
     means = scored.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_scored"), F.avg("iou").alias("mean_iou"), F.avg("boundary_iou").alias("mean_boundary_iou"))
     return models.join(means, "model_id", "left").select("model_id", F.lit(n_objects).cast("long").alias("n_objects"), F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "mean_iou", "mean_boundary_iou")
+
+
+def polygons_to_masks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every labelled object's polygons drawn as a mask with run lengths, area and box, written to ``<out_dir>/masks``.
+
+    Crowds, and objects without polygons, known class, known image size or any pixel, go to ``<out_dir>/left_out``
+    with the reason.  Polygons of fewer than three points, odd length or with nulls are ignored.
+    """
+    out_dir = out_dir or scratch_path(spark, "polygon-masks")
+    ann = AN.latest_annotations(load(spark, root, "annotations", ["ann_id", "image_id", "category_id", "iscrowd", "segmentation", "updated_at"]))
+    sizes = AN.distinct_images(load(spark, root, "images", ["image_id", "width", "height"]))
+    known = load(spark, root, "categories", ["category_id"]).withColumn("known", F.lit(True))
+    usable = F.filter("segmentation", lambda p: p.isNotNull() & (F.size(p) >= 6) & (F.size(p) % 2 == 0) & ~F.exists(p, lambda v: v.isNull()))
+    rows = ann.join(F.broadcast(known), "category_id", "left").join(sizes, "image_id", "left").withColumn("polygons", usable)
+    reason = (
+        F.when(F.col("iscrowd") == 1, "crowd")
+        .when(F.col("segmentation").isNull(), "no polygons")
+        .when(F.col("known").isNull(), "unknown class")
+        .when(F.col("width").isNull() | F.col("height").isNull(), "image size unknown")
+    )
+    rows = rows.select("ann_id", "image_id", "category_id", "height", "width", "polygons", reason.alias("reason"))
+    ship_package(spark)
+    kept = ["ann_id", "image_id", "category_id", "height", "width"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            while batch.num_rows:
+                layout = Layout(*(batch.column(c).to_numpy() for c in ("height", "width")))
+                runs = draw_polygons(batch.column("polygons"), layout)
+                area = runs.pixels(len(layout))
+                if area.all():
+                    made = [pa.array(layout.counts(runs), pa.list_(pa.int32())), pa.array(area), *map(pa.array, layout.boxes(runs).astype(np.int32))]
+                    yield pa.record_batch([*(batch.column(c) for c in kept), *made], [*kept, "counts", "area", *BOX])
+                    break
+                batch = batch.filter(pa.array(area > 0))
+
+    drawn = rows.where("reason IS NULL").select(*kept, "polygons")
+    schema = "ann_id long, image_id long, category_id int, height int, width int, counts array<int>, area long, x1 int, y1 int, x2 int, y2 int"
+    drawn.mapInArrow(run, schema).write.parquet(f"{out_dir}/masks")
+    masks = spark.read.parquet(f"{out_dir}/masks")
+    left_out = rows.join(masks.select("ann_id"), "ann_id", "left_anti").select("ann_id", "image_id", F.coalesce("reason", F.lit("no pixel inside")).alias("reason"))
+    left_out.write.parquet(f"{out_dir}/left_out")
+    return masks

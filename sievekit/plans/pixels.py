@@ -1,4 +1,4 @@
-"""Jobs on stored pixels: change between video frames, colour statistics and crops of labelled objects."""
+"""Jobs on stored pixels: change between video frames, colour statistics, crops, model input and altered copies."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sievekit.operators import annotations as AN
 from sievekit.operators.neighbours import with_previous
-from sievekit.session import scratch_path
+from sievekit.session import scratch_path, ship_package
 from sievekit.sources.tables import load
 
 
@@ -30,6 +30,7 @@ def frame_motion(spark: SparkSession, root: str, threshold: int = 100) -> DataFr
     frames = load(spark, root, "frame_pixels").withColumn("grey", F.when(whole_pixels("grey"), F.col("grey")))
     pairs = with_previous(frames, "video_id", "frame_idx", ["height", "width", "grey"])
     alike = (F.col("height") == F.col("prev_height")) & (F.col("width") == F.col("prev_width")) & F.col("grey").isNotNull()
+    ship_package(spark)
 
     @F.pandas_udf("double")
     def share(now: pd.Series, before: pd.Series) -> pd.Series:
@@ -54,6 +55,7 @@ def image_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and standard deviation of each colour channel per dataset, every pixel weighing the same."""
     images = AN.distinct_images(load(spark, root, "images", ["image_id", "dataset"]))
     stored = load(spark, root, "image_pixels").where("channels = 3").where(whole_pixels("pixels", 3)).dropDuplicates(["image_id"])
+    ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,3 +146,122 @@ SELECT ann_id, image_id, name, (b - t)::INT AS crop_height, (r - l)::INT AS crop
        flatten(list_transform(range(t, b), lambda i: pixels[(i * pw + l) * channels + 1 : (i * pw + r) * channels])) AS pixels
 FROM e WHERE r > l AND b > t
 """
+
+
+#: Means and standard deviations of red, green and blue that pretrained image models expect.
+CHANNEL_MEANS, CHANNEL_STDS = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
+
+
+def _places(size: int, shorter: int, side: int, crop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pixel of the central crop along one side: the two old pixels it lies between, and how far on."""
+    new = side * size // shorter
+    places = (round((new - crop) / 2) + np.arange(crop) + 0.5) * size / new - 0.5
+    places = np.clip(places, 0, size - 1)
+    low = np.floor(places).astype(int)
+    return low, np.minimum(low + 1, size - 1), places - low
+
+
+def image_tensor(image: np.ndarray, side: int = 16, crop: int = 14) -> np.ndarray:
+    """The centre of a ``height x width x channels`` image as normalised model input, channel by channel.
+
+    The shorter side is scaled to ``side`` with linear interpolation; of that the central ``crop`` pixels stay.
+    """
+    height, width, channels = image.shape
+    (top, bottom, down), (left, right, across) = (_places(n, min(height, width), side, crop) for n in (height, width))
+    colour = np.repeat(image, 3, axis=2) if channels == 1 else image[:, :, :3]
+    rows = colour[top] * (1 - down)[:, None, None] + colour[bottom] * down[:, None, None]
+    cut = rows[:, left] * (1 - across)[:, None] + rows[:, right] * across[:, None]
+    return ((cut / 255 - CHANNEL_MEANS) / CHANNEL_STDS).transpose(2, 0, 1).ravel()
+
+
+def prepare_image_tensors(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored image as model input, or the reason why it has none."""
+    stored = load(spark, root, "image_pixels").dropDuplicates(["image_id"])
+    error = (
+        F.when(F.col("height").isNull() | F.col("width").isNull() | F.col("pixels").isNull(), "nothing stored")
+        .when(~F.coalesce(F.col("channels").isin(1, 3, 4), F.lit(False)), "unknown number of channels")
+        .when(~whole_pixels("pixels", F.col("channels")) | (F.size("pixels") == 0), "pixels missing")
+    )
+    ship_package(spark)
+
+    @F.pandas_udf("array<float>")
+    def tensor(pixels: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+        found = (None if p is None else image_tensor(p.reshape(int(h), int(w), -1)).astype(np.float32) for p, h, w in zip(pixels, height, width))
+        return pd.Series(list(found), dtype=object)
+
+    rows = stored.withColumn("error", error)
+    readable = F.when(F.col("error").isNull(), F.col("pixels"))
+    return rows.select("image_id", tensor(readable, F.col("height"), F.col("width")).alias("tensor"), "error")
+
+
+def recolour(image: np.ndarray, draw: np.random.Generator) -> tuple[list[float], np.ndarray]:
+    """Each channel times its own gain between 0.5 and 1.5."""
+    gains = draw.uniform(0.5, 1.5, image.shape[2])
+    return gains.tolist(), np.minimum(image * gains, 255).astype(np.int32)
+
+
+def add_specks(image: np.ndarray, draw: np.random.Generator, share: float = 0.01) -> tuple[list[float], np.ndarray]:
+    """Single pixels turned white, and then others black."""
+    image = image.copy()
+    for colour in (255, 0):
+        image[draw.random(image.shape[:2]) < share] = colour
+    return [], image
+
+
+def erase(image: np.ndarray, draw: np.random.Generator) -> tuple[list[float], np.ndarray]:
+    """A rectangle of 2 to 10 percent of the area, 0.3 to 3.3 times as high as wide, filled with random values.
+
+    On an image so narrow that its sides rule out a proportion, the nearest possible one is drawn.
+    """
+    height, width, _ = image.shape
+    area = draw.uniform(0.02, 0.1) * height * width
+    low, high = max(0.3, area / width**2), min(3.3, height**2 / area)
+    ratio = np.exp(draw.uniform(*np.log((min(low, high), high))))
+    h, w = (int(np.clip(round(np.sqrt(v)), 1, side)) for v, side in ((area * ratio, height), (area / ratio, width)))
+    top, left = draw.integers(height - h + 1), draw.integers(width - w + 1)
+    image = image.copy()
+    image[top : top + h, left : left + w] = draw.integers(0, 256, (h, w, image.shape[2]))
+    return [float(v) for v in (left, top, w, h)], image
+
+
+METHODS = {"color": recolour, "noise": add_specks, "erase": erase}
+
+
+def augment_pixels(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 7) -> DataFrame:
+    """A recoloured, a noisy and a partly erased copy of every labelled image, with the labels that stay visible.
+
+    An object is no longer visible if half of it or more is erased.  Draws follow from seed and
+    ``image_id``.  The copies are written to ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "augmented")
+    ann = load(spark, root, "annotations", ["ann_id", "image_id", "category_id", "bbox", "updated_at"])
+    boxes = AN.valid_boxes(ann, load(spark, root, "categories"))
+    labels = boxes.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("ann_id", "x1", "y1", "x2", "y2"))).alias("labels"))
+    sizes = AN.image_sizes(load(spark, root, "images", ["image_id", "width", "height"])).toDF("image_id", "image_width", "image_height")
+    stored = load(spark, root, "image_pixels").where("channels = 3").where(whole_pixels("pixels", 3)).where("size(pixels) > 0").dropDuplicates(["image_id"])
+    labelled = labels.join(sizes, "image_id")
+    ship_package(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for image_id, height, width, pixels in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3), strict=True):
+                image = pixels.values.to_numpy().reshape(height, width, 3)
+                made = [method(image, np.random.default_rng([seed, k, image_id % 2**64])) for k, method in enumerate(METHODS.values())]
+                columns = [[image_id] * 3, [height] * 3, [width] * 3, list(METHODS), [p for p, _ in made], [i.ravel() for _, i in made]]
+                types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64()), pa.list_(pa.int32())]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["image_id", "height", "width", "method", "params", "pixels"])
+
+    wanted = stored.join(labelled.select("image_id"), "image_id", "left_semi").select("image_id", "height", "width", "pixels")
+    copies = wanted.mapInArrow(run, "image_id long, height int, width int, method string, params array<double>, pixels array<int>").join(labelled, "image_id")
+
+    def hidden(label: Column) -> Column:
+        """The share of a box that the erased rectangle covers."""
+        x, y = F.col("image_width") / F.col("width"), F.col("image_height") / F.col("height")
+        left, top, w, h = (F.get("params", F.lit(k)) for k in range(4))
+        across = F.least(label["x2"], (left + w) * x) - F.greatest(label["x1"], left * x)
+        down = F.least(label["y2"], (top + h) * y) - F.greatest(label["y1"], top * y)
+        return F.greatest(across, F.lit(0.0)) * F.greatest(down, F.lit(0.0)) / ((label["x2"] - label["x1"]) * (label["y2"] - label["y1"]))
+
+    visible = F.transform(F.filter("labels", lambda b: (F.col("method") != "erase") | (hidden(b) < 0.5)), lambda b: b["ann_id"])
+    copies.select("image_id", "method", "params", "pixels", visible.alias("ann_ids")).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)

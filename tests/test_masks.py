@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sievekit.operators.masks import Layout, erode, intersect, remove_specks
+from sievekit.operators.masks import Layout, draw_polygons, erode, intersect, remove_specks
 from sievekit.plans import masks as jobs
 
 
@@ -170,3 +170,42 @@ def test_report_on_masks(spark, sf001):
     assert got.keys() == want.keys()
     for model, values in want.items():
         assert got[model] == pytest.approx(values)
+
+
+def inside(polygon, x, y):
+    """Even-odd rule for one point."""
+    points = list(zip(polygon[::2], polygon[1::2]))
+    crossings = 0
+    for (xa, ya), (xb, yb) in zip(points, points[1:] + points[:1]):
+        if (xa <= x) != (xb <= x):
+            crossings += ya + (x - xa) * (yb - ya) / (xb - xa) <= y
+    return crossings % 2 == 1
+
+
+def test_drawn_polygons():
+    """Random polygons, also crossing themselves and each other, leaving the image, or too thin for any pixel."""
+    draw = np.random.default_rng(3)
+    objects, sizes = [[[2.0, 2.0, 8.0, 2.0, 8.0, 6.0, 2.0, 6.0]], [[1.6, 0.0, 1.9, 0.0, 1.7, 9.0]], []], [(9, 10), (9, 9), (4, 4)]
+    for _ in range(150):
+        h, w = draw.integers(1, 20, 2)
+        step = draw.choice([0.01, 0.5])
+        objects.append([(np.round(draw.uniform(-5, 25, 2 * draw.integers(3, 9)) / step) * step).tolist() for _ in range(draw.integers(1, 4))])
+        sizes.append((h, w))
+    layout = Layout(*np.array(sizes).T)
+    runs = draw_polygons(pa.array(objects, pa.list_(pa.list_(pa.float64()))), layout)
+    want = [np.array([[any(inside(p, c + 0.5, r + 0.5) for p in polygons) for c in range(w)] for r in range(h)]) for polygons, (h, w) in zip(objects, sizes)]
+    assert [c.tolist() for c in layout.counts(runs)] == [encode(i) for i in want]
+    assert want[0].sum() == 24 and not want[1].any()
+
+
+def test_masks_from_polygons(spark, sf001, tmp_path):
+    got = jobs.polygons_to_masks(spark, sf001, str(tmp_path / "out")).collect()
+    left_out = {r.ann_id: r.reason for r in spark.read.parquet(str(tmp_path / "out" / "left_out")).collect()}
+    every = {r[0] for r in duckdb.sql(f"SELECT DISTINCT ann_id FROM '{sf001}/annotations.parquet'").fetchall()}
+    assert {r.ann_id for r in got} | set(left_out) == every and len(got) + len(left_out) == len(every)
+    assert {"crowd", "no polygons", "image size unknown"} <= set(left_out.values())
+    for r in got:
+        if r.height * r.width < 5_000_000:
+            image = decode(r.counts, r.height, r.width)
+            assert (sum(r.counts), image.sum(), 0 in r.counts[1:]) == (r.height * r.width, r.area, False)
+            assert [r.x1, r.y1, r.x2, r.y2] == box(image)

@@ -44,3 +44,55 @@ def test_objects_without_a_crop_are_listed(spark, sf001, tmp_path):
     folders = {p.name for p in (tmp_path / "out" / "crops").glob("class=*")}
     assert folders == {f"class={r.name}" for r in crops.select("name").distinct().collect()}
     assert all(len(r.pixels) == r.crop_height * r.crop_width * r.channels for r in crops.collect())
+
+
+def test_model_input_by_the_formula():
+    draw = np.random.default_rng(4)
+    means, stds = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
+    for height, width, channels in [(16, 16, 3), (16, 9, 1), (7, 16, 4), (1, 1, 3), (40, 3, 3), (12, 31, 1)]:
+        image = draw.integers(0, 256, (height, width, channels))
+        new = [16 * n // min(height, width) for n in (height, width)]
+        got, want = pixels.image_tensor(image), []
+        for channel in range(3):
+            for r in range(14):
+                for c in range(14):
+                    ends = []
+                    for k, (i, old) in enumerate(zip((r, c), (height, width))):
+                        place = min(max((round((new[k] - 14) / 2) + i + 0.5) * old / new[k] - 0.5, 0), old - 1)
+                        ends.append([(int(place), 1 - place % 1), (min(int(place) + 1, old - 1), place % 1)])
+                    value = sum(image[y, x, 0 if channels == 1 else channel] * a * b for y, a in ends[0] for x, b in ends[1])
+                    want.append((value / 255 - means[channel]) / stds[channel])
+        assert got.tolist() == pytest.approx(want)
+
+
+def test_unreadable_images_keep_a_row(spark, sf001):
+    rows = pixels.prepare_image_tensors(spark, sf001).collect()
+    stored = spark.read.parquet(f"{sf001}/image_pixels.parquet")
+    assert len(rows) == stored.select("image_id").distinct().count()
+    assert all((r.tensor is None) != (r.error is None) and (r.tensor is None or len(r.tensor) == 588) for r in rows)
+    assert any(r.error for r in rows)
+
+
+def test_altered_copies(spark, sf001):
+    copies = {(r.image_id, r.method): r for r in pixels.augment_pixels(spark, sf001, seed=3).collect()}
+    again = pixels.augment_pixels(spark, sf001, seed=3)
+    assert {(r.image_id, r.method): r for r in again.repartition(5).collect()} == copies
+    stored = {r.image_id: np.array(r.pixels).reshape(r.height, r.width, 3) for r in spark.read.parquet(f"{sf001}/image_pixels.parquet").collect() if r.pixels and r.channels == 3 and len(r.pixels) == r.height * r.width * 3}
+    lost = 0
+    for (image_id, method), r in copies.items():
+        old, new = stored[image_id], np.array(r.pixels).reshape(stored[image_id].shape)
+        if method == "color":
+            assert (new == np.minimum(np.floor(old * r.params), 255)).all()
+        elif method == "noise":
+            changed = (old != new).any(axis=2)
+            assert set(map(tuple, new[changed])) <= {(0, 0, 0), (255, 255, 255)}
+        else:
+            left, top, w, h = map(int, r.params)
+            assert left + w <= old.shape[1] and top + h <= old.shape[0] and w * h <= 0.2 * old[:, :, 0].size
+            outside = np.ones(old.shape[:2], bool)
+            outside[top : top + h, left : left + w] = False
+            assert (old == new)[outside].all()
+            whole = copies[image_id, "color"].ann_ids
+            assert set(r.ann_ids) <= set(whole) and whole == sorted(whole)
+            lost += len(whole) - len(r.ann_ids)
+    assert lost > 0 and len(copies) % 3 == 0
