@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,16 +52,24 @@ def scan_media(spark: SparkSession, root: str, exts: Sequence[str] = ("jpg", "jp
 
 
 class ColumnFunction(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds ``output`` = ``fn(input column)`` for a caller-supplied Column function."""
+    """A pipeline stage that adds ``output`` = ``fn(input column)`` for a caller-supplied Column function.
+
+    The function is saved with the stage, so load stages only from folders that you trust.
+    """
+
+    function = Param(Params._dummy(), "function", "the pickled function, in base 64", TypeConverters.toString)
+    input_col = Param(Params._dummy(), "input_col", "column to read", TypeConverters.toString)
+    output_col = Param(Params._dummy(), "output_col", "column to add", TypeConverters.toString)
 
     def __init__(self, fn: Callable[[Column], Column] | None = None, input_col: str = "x", output_col: str = "y"):
         super().__init__()
-        self.fn = fn
-        self.input_col = input_col
-        self.output_col = output_col
+        self._set(input_col=input_col, output_col=output_col)
+        if fn is not None:
+            self._set(function=base64.b64encode(CloudPickleSerializer().dumps(fn)).decode())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.output_col, self.fn(F.col(self.input_col)))
+        fn = CloudPickleSerializer().loads(base64.b64decode(self.getOrDefault("function")))
+        return dataset.withColumn(self.getOrDefault("output_col"), fn(F.col(self.getOrDefault("input_col"))))
 
 
 def concat_datasets(*dfs: DataFrame) -> DataFrame:

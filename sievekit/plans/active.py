@@ -206,7 +206,8 @@ def labeling_round(
 
     Calibrates a confidence threshold on labelled samples, auto-labels
     confident unlabelled samples, queries the least confident for annotators
-    and writes the next pool snapshot plus the query list.
+    and writes the next pool snapshot, the query list, and the labels that
+    cannot be used.
     """
     pool = _pool(spark, root, "sample_id", "label_json").distinct()
     cats = _categories(spark, root)
@@ -234,6 +235,8 @@ def labeling_round(
     out = status.withColumn("theta", F.lit(theta))
     if write:
         target = out_dir or scratch_path(spark, "labeling-round")
+        invalid = pool.where("label_json IS NOT NULL").join(truth.select("sample_id"), "sample_id", "left_anti")
+        invalid.write.mode("errorifexists").parquet(f"{target}/invalid_labels")
         out.write.mode("errorifexists").parquet(f"{target}/pool_snapshot")
         out = spark.read.parquet(f"{target}/pool_snapshot")
         out.filter(F.col("status") == "query").select("sample_id").write.mode("errorifexists").option("header", True).csv(

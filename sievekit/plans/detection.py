@@ -17,6 +17,7 @@ from sievekit.operators.boxes import overlap_metrics, overlap_pairs
 from sievekit.operators.ranking import positions
 from sievekit.operators.suppression import cap_per_group, greedy_nms, soft_nms
 from sievekit.session import cut_lineage, scratch_path
+from sievekit.sources.coco import Coco, write_coco
 from sievekit.sources.tables import load
 
 DET_COLS = ["det_id", "model_id", "image_id", "category_id", "x1", "y1", "x2", "y2", "score"]
@@ -499,10 +500,43 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("rank", F.rank().over(Window.orderBy(F.col("fitness").desc())).cast("int"))
 
 
+def choose_detector_threshold(spark: SparkSession, root: str, steps: int = 1000, reach: int = 50) -> DataFrame:
+    """The score from which each model should be trusted: where its smoothed mean F1 over classes is best.
+
+    Detections are suppressed and matched as in :func:`evaluate_detector_map` and counted by score step, so
+    all that follows works on ``steps`` rows for each model and class.
+    """
+    dets, gt = _dets(spark, root), _gt(spark, root)
+    labelled = label_tp(suppress(dets, 0.001, 0.6, 300), gt, 0.5)
+    step = F.floor(F.col("score") * (steps - 1) + 1e-9).cast("int").alias("k")
+    counts = labelled.groupBy("model_id", "category_id", step).agg(F.count(F.lit(1)).alias("n"), F.count_if("is_tp").alias("tp"))
+    grid = _per_model(n_truth(gt), _models(dets)).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    one_class = Window.partitionBy("model_id", "category_id")
+    above = one_class.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = grid.join(counts, ["model_id", "category_id", "k"], "left")
+    rows = rows.select("model_id", "k", "n_truth", *(F.coalesce(F.sum(c).over(above), F.lit(0)).alias(c) for c in ("n", "tp")), F.sum("n").over(one_class).alias("kept"))
+    precision = F.when(F.col("kept").isNull(), 0.0).when(F.col("n") == 0, 1.0).otherwise(F.try_divide("tp", "n"))
+    rows = rows.select("model_id", "k", precision.alias("p"), (F.col("tp") / F.col("n_truth")).alias("r"))
+    f1 = F.when(F.col("p") + F.col("r") > 0, 2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))).otherwise(0.0)
+    means = rows.groupBy("model_id", "k").agg(F.avg("p").alias("precision"), F.avg("r").alias("recall"), F.avg(f1).alias("f1"))
+
+    one_model = Window.partitionBy("model_id").orderBy("k")
+    whole = one_model.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, after = F.greatest(reach - F.col("k"), F.lit(0)), F.greatest(F.col("k") + reach - (steps - 1), F.lit(0))
+    total = F.sum("f1").over(one_model.rowsBetween(-reach, reach)) + before * F.first("f1").over(whole) + after * F.last("f1").over(whole)
+    smooth = means.withColumn("smooth", total / (2 * reach + 1))
+    best = smooth.withColumn("best", F.max("smooth").over(Window.partitionBy("model_id"))).where("smooth >= best - 1e-9")
+    chosen = best.groupBy("model_id").agg(F.min_by(F.struct((F.col("k") / (steps - 1)).alias("threshold"), "precision", "recall", "f1"), "k").alias("m"))
+    return chosen.select("model_id", "m.*")
+
+
 def auto_annotate_images(
     spark: SparkSession, root: str, model_id: str = "det-medium-v3", min_score: float = 0.5, out_dir: str | None = None, write: bool = True
 ) -> DataFrame:
-    """Turn one model's confident, suppressed detections on unannotated images into candidate annotations."""
+    """Turn one model's confident, suppressed detections on unannotated images into candidate annotations.
+
+    They are written for review as the COCO document ``candidates.json``, with a list of the images in ``review_manifest``.
+    """
     imgs = AN.distinct_images(load(spark, root, "images", ["image_id", "file_name", "width", "height"]))
     annotated = load(spark, root, "annotations", ["image_id"]).distinct()
     todo = imgs.join(annotated, "image_id", "left_anti")
@@ -523,7 +557,10 @@ def auto_annotate_images(
     if write:
         target = out_dir or scratch_path(spark, "auto-annotate")
         out = cut_lineage(out)
-        out.write.mode("errorifexists").json(f"{target}/candidates")
+        shown = imgs.join(out.select("image_id").distinct(), "image_id").withColumn("document", F.lit("candidates"))
+        images = shown.select("document", F.col("image_id").alias("id"), F.trim("file_name").alias("file_name"), "width", "height")
+        boxes = out.select(F.lit("candidates").alias("document"), F.col("det_id").alias("id"), "image_id", "category_id", "bbox", "area", F.lit(0).alias("iscrowd"), "score")
+        write_coco(Coco(images, boxes, cats.select(F.col("category_id").alias("id"), "name")), target).count()
         out.select("image_id").distinct().join(imgs.select("image_id", "file_name"), "image_id").write.mode("errorifexists").option(
             "header", True
         ).csv(f"{target}/review_manifest")

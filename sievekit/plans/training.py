@@ -37,19 +37,25 @@ def _dets(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "detections", cols).distinct()
 
 
-def assign_dynamic_k(spark: SparkSession, root: str, top_n: int = 10, iou_weight: float = 3.0) -> DataFrame:
+def assign_dynamic_k(spark: SparkSession, root: str, top_n: int = 10, iou_weight: float = 3.0, radius: float = 1.5, stride: float = 32.0) -> DataFrame:
     """Assign each model's stored candidates to ground-truth boxes with a dynamic k per box.
 
     Cost = iou_weight * -ln(IoU) + class cost (-ln(score) for the box's
     class, a large constant otherwise).  Each box takes its k cheapest
     overlapping candidates, k = max(1, int(sum of its top ``top_n`` IoUs));
     a candidate claimed by several boxes stays with the cheapest (ties: lower ann_id).
+    Its centre must lie in the box or within ``radius`` strides of the box's centre; one
+    that does not meet both is taken only where better ones are missing.
     """
     gt = _gt(spark, root)
     dets = _dets(spark, root)
     pairs = overlap_pairs(gt, dets, ["image_id"], 0.0)
     cls_cost = F.when(F.col("a_category_id") == F.col("b_category_id"), -F.ln(F.greatest(F.col("b_score"), F.lit(1e-8)))).otherwise(F.lit(20.0))
-    cost = F.lit(iou_weight) * -F.ln(F.col("iou") + 1e-8) + cls_cost
+    middle = {c: (F.col(f"{c[0]}_{c[1]}1") + F.col(f"{c[0]}_{c[1]}2")) / 2 for c in ("ax", "ay", "bx", "by")}
+    inside = middle["bx"].between(F.col("a_x1"), F.col("a_x2")) & middle["by"].between(F.col("a_y1"), F.col("a_y2"))
+    near = (F.abs(middle["bx"] - middle["ax"]) < radius * stride) & (F.abs(middle["by"] - middle["ay"]) < radius * stride)
+    pairs = pairs.where(inside | near)
+    cost = F.lit(iou_weight) * -F.ln(F.col("iou") + 1e-8) + cls_cost + F.when(inside & near, 0.0).otherwise(100_000.0)
     pairs = pairs.select(
         F.col("b_model_id").alias("model_id"), "image_id", F.col("a_ann_id").alias("ann_id"), F.col("b_det_id").alias("det_id"), "iou", cost.alias("cost")
     )
@@ -113,41 +119,37 @@ GRID_STRIDES = [8, 16, 32]
 
 
 def encode_grid_targets(spark: SparkSession, root: str, size: int = 416) -> DataFrame:
-    """Grid-cell targets for three detection scales: best anchor, cell, offsets and log size ratios.
+    """Grid-cell targets for three detection scales with three anchors each.
 
-    Boxes are resized with their image to ``size`` x ``size``; each box goes to
-    the anchor of highest shape IoU, and when boxes share a cell and anchor
-    the last one (highest ann_id) wins.
+    Boxes are clipped to their image and resized with it to ``size`` x ``size``.  On every scale a box falls
+    into the cell that holds its centre and gives a target for each anchor there: the centre's place in the cell, the
+    logarithms of its sides over the anchor's, and the smaller area over the larger.  The last box
+    (highest ``ann_id``) wins a shared cell.
     """
-    gt = _gt_sized(spark, root)
+    gt = _gt_sized(spark, root).withColumns(AN.clip_corners(F.col("width"), F.col("height"))).where("cx2 > cx1 AND cy2 > cy1")
     sx, sy = F.lit(float(size)) / F.col("width"), F.lit(float(size)) / F.col("height")
-    b = gt.select(
+    boxes = gt.select(
         "image_id", "ann_id", "category_id",
-        ((F.col("x1") + F.col("x2")) / 2 * sx).alias("cx"), ((F.col("y1") + F.col("y2")) / 2 * sy).alias("cy"),
-        ((F.col("x2") - F.col("x1")) * sx).alias("bw"), ((F.col("y2") - F.col("y1")) * sy).alias("bh"),
-    )
-    ious = F.array(
-        *[(F.least(F.col("bw"), F.lit(float(aw))) * F.least(F.col("bh"), F.lit(float(ah)))) / (F.col("bw") * F.col("bh") + aw * ah - F.least(F.col("bw"), F.lit(float(aw))) * F.least(F.col("bh"), F.lit(float(ah)))) for aw, ah in GRID_ANCHORS]
+        ((F.col("cx1") + F.col("cx2")) / 2 * sx).alias("cx"), ((F.col("cy1") + F.col("cy2")) / 2 * sy).alias("cy"),
+        ((F.col("cx2") - F.col("cx1")) * sx).alias("bw"), ((F.col("cy2") - F.col("cy1")) * sy).alias("bh"),
     )
-    b = b.withColumn("anchor", (F.array_position(ious, F.array_max(ious)) - 1).cast("int"))
-    scale = (F.col("anchor") / 3).cast("int")
-    stride = F.element_at(F.array(*[F.lit(s) for s in GRID_STRIDES]), scale + 1)
-    aw = F.element_at(F.array(*[F.lit(float(a[0])) for a in GRID_ANCHORS]), F.col("anchor") + 1)
-    ah = F.element_at(F.array(*[F.lit(float(a[1])) for a in GRID_ANCHORS]), F.col("anchor") + 1)
-    b = b.withColumns({"scale": scale, "stride": stride})
-    b = b.withColumns({"gx": F.floor(F.col("cx") / F.col("stride")).cast("int"), "gy": F.floor(F.col("cy") / F.col("stride")).cast("int")})
-    b = b.withColumns(
-        {
-            "tx": F.col("cx") / F.col("stride") - F.col("gx"),
-            "ty": F.col("cy") / F.col("stride") - F.col("gy"),
-            "tw": F.ln(F.col("bw") / aw),
-            "th": F.ln(F.col("bh") / ah),
-            "area_ratio": F.col("bw") * F.col("bh") / F.lit(float(size * size)),
-        }
+    anchors = [
+        F.struct(F.lit(k // 3).alias("scale"), F.lit(k).alias("anchor"), F.lit(float(GRID_STRIDES[k // 3])).alias("stride"), F.lit(float(w)).alias("aw"), F.lit(float(h)).alias("ah"))
+        for k, (w, h) in enumerate(GRID_ANCHORS)
+    ]
+    # the last box of a cell is the same for its three anchors, so it is found before they are spread out
+    cells = boxes.withColumn("scale", F.explode(F.array(*(F.lit(k) for k in range(3)))))
+    stride = F.element_at(F.array(*(F.lit(float(s)) for s in GRID_STRIDES)), F.col("scale") + 1)
+    cells = cells.withColumns({"gx": F.floor(F.col("cx") / stride).cast("int"), "gy": F.floor(F.col("cy") / stride).cast("int")})
+    won = cells.groupBy("image_id", "scale", "gx", "gy").agg(F.max_by(F.struct("ann_id", "category_id", "cx", "cy", "bw", "bh"), "ann_id").alias("m"))
+    rows = won.select("image_id", "scale", "gx", "gy", "m.*", F.explode(F.filter(F.array(*anchors), lambda a: a["scale"] == F.col("scale"))).alias("a"))
+    area, anchor_area = F.col("bw") * F.col("bh"), F.col("a.aw") * F.col("a.ah")
+    return rows.select(
+        "image_id", "scale", "gx", "gy", F.col("a.anchor").alias("anchor"), (F.lit(size) / F.col("a.stride")).cast("int").alias("grid"), "ann_id", "category_id",
+        (F.col("cx") / F.col("a.stride") - F.col("gx")).alias("tx"), (F.col("cy") / F.col("a.stride") - F.col("gy")).alias("ty"),
+        F.ln(F.col("bw") / F.col("a.aw")).alias("tw"), F.ln(F.col("bh") / F.col("a.ah")).alias("th"),
+        (F.least(area, anchor_area) / F.greatest(area, anchor_area)).alias("area_ratio"),
     )
-    keys = ["image_id", "scale", "gx", "gy", "anchor"]
-    won = b.groupBy(*keys).agg(F.max_by(F.struct("ann_id", "category_id", "tx", "ty", "tw", "th", "area_ratio"), F.col("ann_id")).alias("m"))
-    return won.select(*keys, (F.lit(size) / F.element_at(F.array(*[F.lit(s) for s in GRID_STRIDES]), F.col("scale") + 1)).cast("int").alias("grid"), "m.*")
 
 
 def sample_crops(

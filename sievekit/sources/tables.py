@@ -71,3 +71,11 @@ def with_columns(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
 def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     names = list(names)
     return df.select(*[c for c in df.columns if c in names])
+
+
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing has been written yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
