@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding by forced-boundary splitting.
 
 A byte pair that occurs inside no vocabulary token can never end up inside one
-token, so a text may be cut between the two bytes and the pieces encoded on
-their own: their ids, laid end to end, are the ids of the whole text.  However long a
-text is, no more than one piece is in the encoder at a time.
+token, so every text is cut between the two bytes and the fragments are encoded on
+their own: their ids, laid end to end, are the ids of the whole text.  Most fragments are
+words that come again and again, and a process encodes each of them once.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from sievekit.sources.tables import load
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 #: White space outside ASCII.  A cut after white space could change how the run before a word is split.
 WIDE_SPACE = re.compile("[\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
-#: Bytes after which a text is cut at the next forced boundary; the ids do not depend on it.
-PIECE_BYTES = 16_384
+#: Fragments whose ids a process remembers, and the longest of them in bytes; the ids do not depend on either.
+MOST_FRAGMENTS, LONGEST_KEPT = 300_000, 64
 #: How the tokenizer splits text before it merges bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,6 +45,22 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+class Fragments(dict):
+    """Ids by the bytes of a fragment, each encoded when it is first met."""
+
+    def __init__(self, codec: ForcedBoundaryCodec):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        if len(self) == MOST_FRAGMENTS:
+            self.clear()
+        ids = self.codec.encode_fragment(fragment.decode())
+        if len(fragment) <= LONGEST_KEPT:
+            self[fragment] = ids
+        return ids
+
+
 class ForcedBoundaryCodec:
     """Encodes and decodes text exactly as the tokenizer file's own ``encode`` and ``decode``.
 
@@ -68,6 +84,7 @@ class ForcedBoundaryCodec:
         ranks = {token: k for k, token in vocabulary.items()}
         if not self._merges_follow_ids(path, vocabulary):
             raise ValueError("the tokenizer's merges are not in the order of its ids")
+        self.fragments = Fragments(self)
         self.merger = tiktoken.Encoding("pieces", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
     @staticmethod
@@ -100,22 +117,21 @@ class ForcedBoundaryCodec:
         forced[:, ord("'")] = False
         return forced.ravel()
 
-    def pieces(self, text: str, size: int = PIECE_BYTES) -> list[str]:
-        """The text, cut at the first forced boundary after every ``size`` bytes."""
-        data = text.encode()
-        if len(data) <= size:
-            return [text]
+    def cuts(self, text: str, data: bytes) -> list[int]:
+        """The forced boundaries of a text, as places in its UTF-8 bytes ``data``."""
         raw = np.frombuffer(data, np.uint8)
         table = self.forced if text.isascii() or not WIDE_SPACE.search(text) else self.forced_near_wide_space
-        cuts = np.flatnonzero(table[(raw[:-1].astype(np.uint16) << 8) | raw[1:]]) + 1
-        after = np.searchsorted(cuts, np.arange(size, len(data), size))
-        cuts = np.unique(cuts[after[after < len(cuts)]]).tolist()
-        return [data[i:j].decode() for i, j in zip([0, *cuts], [*cuts, len(data)], strict=True)]
+        return (np.flatnonzero(table[(raw[:-1].astype(np.uint16) << 8) | raw[1:]]) + 1).tolist()
 
-    def encode(self, text: str | None, size: int = PIECE_BYTES) -> bytes:
-        return b"".join([self._encode_piece(p) for p in self.pieces(text or "", size)])
+    def encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        data, known = text.encode(), self.fragments
+        cuts = self.cuts(text, data)
+        return b"".join([known[data[i:j]] for i, j in zip([0, *cuts], [*cuts, len(data)], strict=True)])
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode_fragment(self, piece: str) -> bytes:
+        """The ids of a text that is not cut."""
         if any(token in piece for token in self.added):
             return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.merger.encode_ordinary(piece), "<u4").tobytes()

@@ -30,17 +30,26 @@ def rows():
     return [(k * 3 % 47, t, "clash", 0) for k, t in enumerate(texts)] + [(None, "no key", None, None)]
 
 
-def test_any_cut_gives_the_same_ids(library):
+def test_fragments_give_the_ids_of_the_whole_text(library):
     known, draw = bpe.codec(bpe.default_tokenizer()), random.Random(3)
     for _ in range(3000):
         text = "".join(draw.choices(SCRAPS, k=draw.randint(0, 15)))
         ids = library.encode(text, add_special_tokens=False).ids
-        for size in (1, 7, 10_000):
-            packed = known.encode(text, size)
-            assert np.frombuffer(packed, "<u4").tolist() == ids
+        packed = known.encode(text)
+        assert np.frombuffer(packed, "<u4").tolist() == ids == np.frombuffer(known.encode_fragment(text), "<u4").tolist()
         assert known.decode(packed) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_are_cut_apart_and_remembered(library, monkeypatch):
+    known = bpe.ForcedBoundaryCodec(bpe.default_tokenizer())
+    text = "the cat and the dog and the cat"
+    assert len(known.cuts(text, text.encode())) >= 7
+    monkeypatch.setattr(bpe, "MOST_FRAGMENTS", 3)
+    for _ in range(3):
+        assert np.frombuffer(known.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert 0 < len(known.fragments) <= 3
+
+
 def test_broken_characters_decode_as_in_the_library(library):
     ids = [160, 254, 72, 199, 100]
     assert bpe.codec(bpe.default_tokenizer()).decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
