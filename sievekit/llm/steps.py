@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from sievekit.session import scratch_path
 
+#: Folders that ``finish_step`` made in this process, by the table that reads them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def finish_step(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder, and read again.
@@ -19,4 +24,14 @@ def finish_step(df: DataFrame) -> DataFrame:
     spark.sparkContext._jvm.System.gc()
     path = scratch_path(spark, "step")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    step = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[step] = path
+    return step
+
+
+def drop_steps(*steps: DataFrame) -> None:
+    """Delete the files of finished steps that no table still to be computed reads."""
+    for step in steps:
+        context = step.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(step))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
