@@ -230,6 +230,17 @@ def test_encode_sequences_matches_reference(spark, sf0001):
         assert got[r.p_partkey] == ref
 
 
+def test_encode_sequences_of_odd_names(spark, tmp_path):
+    from sievekit.plans import text
+
+    names = {1: None, 2: "", 3: "Ab z", 4: "\U0001f600é-b", 5: "xyz" * 300}
+    spark.createDataFrame(list(names.items()), "p_partkey long, p_name string").write.parquet(f"{tmp_path}/part.parquet")
+    got = {r.p_partkey: r.onehot for r in text.encode_sequences(spark, str(tmp_path)).collect()}
+    for key, name in names.items():
+        s = (name or "").lower()[:632]
+        assert got[key] == [[int(k < len(s) and s[k] == a) for a in "abcdefghijklmnopqrstuvwxyz "] for k in range(632)]
+
+
 def test_build_prompts_matches_reference(spark, sf001):
     import json
 
