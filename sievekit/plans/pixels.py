@@ -174,6 +174,19 @@ def image_tensor(image: np.ndarray, side: int = 16, crop: int = 14) -> np.ndarra
     return ((cut / 255 - CHANNEL_MEANS) / CHANNEL_STDS).transpose(2, 0, 1).ravel()
 
 
+#: Images whose tensors a worker holds at a time.
+PART_IMAGES = 256
+
+
+def tensors_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``image_id``, ``tensor`` and ``error`` for batches of ``image_id``, ``error``, ``height``, ``width`` and ``pixels``; null pixels have no tensor."""
+    for part in (b.slice(k, PART_IMAGES) for b in batches for k in range(0, b.num_rows, PART_IMAGES)):
+        ids, errors, heights, widths, pixels = part.columns
+        images = (None if not p.is_valid else p.values.to_numpy().reshape(h, w, -1) for p, h, w in zip(pixels, heights.to_pylist(), widths.to_pylist()))
+        tensors = [None if i is None else image_tensor(i).astype(np.float32) for i in images]
+        yield pa.record_batch([ids, pa.array(tensors, pa.list_(pa.float32())), errors], ["image_id", "tensor", "error"])
+
+
 def prepare_image_tensors(spark: SparkSession, root: str) -> DataFrame:
     """Every stored image as model input, or the reason why it has none."""
     stored = load(spark, root, "image_pixels").dropDuplicates(["image_id"])
@@ -184,14 +197,8 @@ def prepare_image_tensors(spark: SparkSession, root: str) -> DataFrame:
     )
     ship_package(spark)
 
-    @F.pandas_udf("array<float>")
-    def tensor(pixels: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
-        found = (None if p is None else image_tensor(p.reshape(int(h), int(w), -1)).astype(np.float32) for p, h, w in zip(pixels, height, width))
-        return pd.Series(list(found), dtype=object)
-
-    rows = stored.withColumn("error", error)
-    readable = F.when(F.col("error").isNull(), F.col("pixels"))
-    return rows.select("image_id", tensor(readable, F.col("height"), F.col("width")).alias("tensor"), "error")
+    rows = stored.withColumn("error", error).withColumn("pixels", F.when(F.col("error").isNull(), F.col("pixels")))
+    return rows.select("image_id", "error", "height", "width", "pixels").mapInArrow(tensors_in_parts, "image_id long, tensor array<float>, error string")
 
 
 def recolour(image: np.ndarray, draw: np.random.Generator) -> tuple[list[float], np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sievekit.operators.neighbours import with_previous
@@ -96,3 +97,16 @@ def test_altered_copies(spark, sf001):
             assert set(r.ann_ids) <= set(whole) and whole == sorted(whole)
             lost += len(whole) - len(r.ann_ids)
     assert lost > 0 and len(copies) % 3 == 0
+
+
+def test_model_input_leaves_large_batches_in_parts():
+    images = [[9] * 12, None, *[[k % 256] * 12 for k in range(2 * pixels.PART_IMAGES)]]
+    columns = [range(len(images)), [None if i else "nothing stored" for i in images], [2] * len(images), [2] * len(images), images]
+    kinds = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
+    batch = pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["image_id", "error", "height", "width", "pixels"])
+    parts = list(pixels.tensors_in_parts([batch]))
+    assert [p.num_rows for p in parts] == [pixels.PART_IMAGES, pixels.PART_IMAGES, 2]
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["image_id"] for r in rows] == list(range(len(images)))
+    assert rows[1]["tensor"] is None and rows[1]["error"] == "nothing stored"
+    assert np.allclose(rows[-1]["tensor"], pixels.image_tensor(np.full((2, 2, 3), images[-1][0])))
