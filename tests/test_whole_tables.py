@@ -65,3 +65,9 @@ def test_coco_matching_by_hand():
     assert [found[i, 0, 0] for i in range(1, 6)] == [1, 0, 2, 2, 0]
     assert [found[i, 8, 0] for i in (1, 2)] == [0, 1]
     assert [found[i, 0, 1] for i in (1, 5)] == [1, 2]
+
+
+def test_detections_are_matched_in_batches_of_bounded_size():
+    for detections in (0, 1, 99_999, 50_000_000):
+        assert detections / coco.match_buckets(detections, 12) <= coco.BATCH_DETECTIONS
+    assert coco.match_buckets(100, 12) == 12
