@@ -54,3 +54,28 @@ def test_paraphrases_need_the_answer(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [0, 3, 4, 9, 9, *range(100, 400)]
     assert dc.find_leaks(docs.where("false"), benchmark).collect() == []
     assert dc.find_leaks(docs, benchmark.where("false")).collect() == []
+
+
+def test_recall_against_brute_force_when_fitted_on_few_passages(spark, data_dir, monkeypatch):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    texts = {r.doc_id: dc.words_of(r.text) for r in docs.collect()}
+    draw = random.Random(6)
+    items = []
+    for k, source in enumerate(draw.sample(sorted(i for i, words in texts.items() if len(words) > 60), 80)):
+        start = draw.randrange(len(texts[source]) - 40)
+        words = texts[source][start : start + 40]
+        # made up for the test: up to three words in ten are replaced
+        changed = set(draw.sample(range(40), 4 * (k % 4)))
+        items.append((k, [f"new{i}" if i in changed else w for i, w in enumerate(words)], [w for i, w in enumerate(words) if i not in changed][:2]))
+    monkeypatch.setattr(dc, "FITTED_PASSAGES", 500)
+    benchmark = spark.createDataFrame([(k, " ".join(words), " ".join(answer)) for k, words, answer in items], "item_id long, text string, answer string")
+    got = {(r.doc_id, r.item_id) for r in dc.find_leaks(docs, benchmark).collect()}
+    # with no least overlap, every passage is compared with every item
+    monkeypatch.setattr(dc, "MIN_OVERLAP", -np.inf)
+    index = dc.LatentIndex(items)
+    size = len(index.vocabulary) + 1
+    index.weigh(np.ones(size), 10)
+    index.project(np.ones((size, 1)), np.ones(1))
+    want = {(i, leak[0]) for i, words in texts.items() for leak in index.leaks(index.encode(words))}
+    assert len(want) >= 80
+    assert len(want & got) >= 0.9 * len(want)
