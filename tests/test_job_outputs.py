@@ -132,3 +132,20 @@ def test_report_on_label_files(spark, sf0001, tmp_path):
     # images without boxes have a VOC file, but no YOLO file; those of unknown size have neither
     assert missing["yolo"] > missing.get("voc", 0) > 0
     assert report.where(F.col("kind") == "label_file_without_image").count() == 0
+
+
+def test_small_files_are_read_in_few_tasks(spark, tmp_path):
+    for k in range(700):
+        (tmp_path / f"{k}.txt").write_text(f"{k} 0.5 0.5 0.25 0.25\n\n1 0.5 0.5 1.0 1.0\n")
+    rows = formats.read_yolo(spark, str(tmp_path))
+    assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(r.cls for r in rows.where("line_no = 1").collect()) == list(range(700))
+    assert rows.where("line_no = 2 and nw = 1").count() == 700
+
+
+def test_voc_documents_may_begin_with_a_byte_order_mark(spark, tmp_path):
+    text = "<?xml version='1.0'?>\n<annotation><filename>a.jpg</filename>{}</annotation>"
+    box = "<object><name>cat</name><bndbox><xmin>1.9</xmin><ymin>2</ymin><xmax>3</xmax><ymax>4</ymax></bndbox></object>"
+    (tmp_path / "a.xml").write_text(text.format(box + box), "utf-8-sig")
+    (tmp_path / "b.xml").write_text(text.format(""))
+    assert [(r.filename, r.obj_no, r.name, r.difficult, r.xmin) for r in formats.read_voc(spark, str(tmp_path)).collect()] == [("a.jpg", 1, "cat", 0, 1), ("a.jpg", 2, "cat", 0, 1)]
