@@ -260,3 +260,16 @@ def test_build_prompts_matches_reference(spark, sf001):
     for k, msgs in got.items():
         assert [m["role"] for m in msgs] == ["system", "user"] and msgs[0]["content"] == text.SYSTEM_PROMPT
         assert msgs[1]["content"] == ref[k]
+
+
+def test_ranks_of_common_values_are_broadcast(spark):
+    rows = [(n, 0, float(n % 7 == 0) * n) for n in range(2000)] + [(n, 1, -float(n)) for n in range(2000)]
+    long = spark.createDataFrame(rows, "contact_id long, k int, v double")
+    ranks = pd.DataFrame(rows, columns=["contact_id", "k", "v"])
+    ranks["r"] = ranks.groupby("k").v.rank()
+    ranks["cnt"] = ranks.groupby(["k", "v"]).v.transform("size")
+    table = spark.createDataFrame(ranks[["k", "v", "r", "cnt"]].drop_duplicates().astype({"k": "int32"}))
+    got = tabular._rank_rows(long, table, 2)
+    assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+    want = ranks.pivot(index="contact_id", columns="k", values="r")
+    assert {r[0]: r[1:] for r in got.collect()} == {n: tuple(x) for n, x in zip(want.index, want.to_numpy())}
