@@ -112,3 +112,18 @@ def test_overlap_pairs_matches_brute_force(spark):
                 ref[(a["det_id"], b["det_id"])] = v
     assert set(got) == set(ref)
     assert all(abs(got[k] - ref[k]) < 1e-12 for k in ref)
+
+
+def test_rounds_collect_no_tables(spark, monkeypatch):
+    plans, finish = [], S.cut_lineage
+
+    def look(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return finish(df)
+
+    monkeypatch.setattr(S, "cut_lineage", look)
+    nodes = spark.createDataFrame([(k, 0.9 - k / 10, k == 0) for k in range(4)], "det_id long, _score double, _first boolean")
+    edges = spark.createDataFrame([(k, k + 1, 0.5) for k in range(3)], "src long, dst long, iou double")
+    assert {r.det_id for r in S.resolve_rounds(nodes, edges, "det_id").where("kept").collect()} == {0, 2}
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
